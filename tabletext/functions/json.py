@@ -24,8 +24,16 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
-
-TRIAGE_TYPE = "status string, n_keys int, name string, age bigint"
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
+
+TRIAGE_TYPE = StructType(
+    [
+        StructField("status", StringType()),
+        StructField("n_keys", IntegerType()),
+        StructField("name", StringType()),
+        StructField("age", LongType()),
+    ]
+)
 
 _INT64_MIN = -(2**63)
 _INT64_MAX = 2**63 - 1

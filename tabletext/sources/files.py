@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # A CSV record: fields separated by commas, each either quoted (with inner
-# quotes doubled, line breaks allowed) or unquoted, then a line feed.
+# quotes doubled, line breaks allowed) or unquoted, then a line feed or the
+# end of the file; at least one character long.
 _CSV_FIELD = r'(?:"(?:[^"]++|"")*+"|[^,"\n]*+)'
-_CSV_RECORD = _CSV_FIELD + r"(?:," + _CSV_FIELD + r")*+\n"
+_CSV_RECORD = r"(?s)(?=.)" + _CSV_FIELD + r"(?:," + _CSV_FIELD + r")*+(?:\n|\z)"
 
 # Bounds the size of each written file, so a read-back of whole files holds a
 # bounded amount of text per row.
@@ -86,7 +87,6 @@ def write_csv(df: DataFrame, path: str) -> None:
         .option("emptyValue", '""')
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
-        .option("lineSep", "\n")
         .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
         .csv(path)
     )
@@ -99,8 +99,8 @@ def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
     record in two. Each file is read whole (files are bounded by
     `MAX_RECORDS_PER_FILE`) and cut into records by the CSV grammar.
     """
-    files = spark.read.option("wholetext", "true").text(path)
+    files = spark.read.text(path, wholetext=True)
     records = F.regexp_extract_all(F.col("value"), F.lit(_CSV_RECORD), 0)
     return files.select(F.explode(records).alias("record")).select(
-        F.expr("substring(record, 1, length(record) - 1)").alias("line")
+        F.regexp_replace(F.col("record"), r"\n\z", "").alias("line")
     )
