@@ -88,17 +88,24 @@ def folded_words(line: Column | str) -> Column:
     return F.filter(parts, lambda w: w != "")
 
 
-def ml_tokens(text: Column | str) -> Column:
+# Spark SQL for the text-model tokeniser, over a text column `{text}`: lower-case
+# (null read as empty), drop trailing whitespace, split at every whitespace
+# character. Kept as SQL so that saved pipelines can carry it.
+ML_TOKENS_SQL = (
+    r"CASE WHEN regexp_replace(lower(coalesce({text}, '')), '[ \\t\\n\\x0B\\f\\r]+\\z', '') = '' "
+    r"THEN array('') "
+    r"ELSE split(regexp_replace(lower(coalesce({text}, '')), '[ \\t\\n\\x0B\\f\\r]+\\z', ''), "
+    r"'[ \\t\\n\\x0B\\f\\r]', -1) END"
+)
+
+
+def ml_tokens(text: str) -> Column:
     """Lower-case, drop trailing whitespace, split at each whitespace character.
 
     Inner empty tokens are kept; an empty (or all-whitespace) text gives one
     empty token; a null text is read as empty.
     """
-    lowered = F.lower(F.coalesce(_col(text), F.lit("")))
-    stripped = F.regexp_replace(lowered, WHITESPACE_CLASS + r"+\z", "")
-    return F.when(stripped == "", F.array(F.lit(""))).otherwise(
-        F.split(stripped, WHITESPACE_CLASS, -1)
-    )
+    return F.expr(ML_TOKENS_SQL.format(text=f"`{text}`"))
 
 
 def code_points(text: Column | str) -> Column:
