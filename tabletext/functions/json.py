@@ -6,7 +6,8 @@ surrounding JSON whitespace), `other` (exactly one JSON array) or `failed`
 trailing commas, text after the value, NaN). Duplicate keys are allowed and
 the last one wins. For objects it also returns the number of distinct
 top-level keys, `name` when it is a JSON string and `age` when it is a JSON
-number with an integral value in 64 bits (`40.0` gives 40).
+number with an integral value in 64 bits (`40.0` gives 40), and `ts` when it
+is a JSON string (the record's own time stamp).
 
 Spark's built-in JSON readers are lenient in ways that break this contract
 (they accept trailing text or single quotes, or reject duplicate keys), so
@@ -32,6 +33,7 @@ TRIAGE_TYPE = StructType(
         StructField("n_keys", IntegerType()),
         StructField("name", StringType()),
         StructField("age", LongType()),
+        StructField("ts", StringType()),
     ]
 )
 
@@ -66,30 +68,33 @@ def _text(value) -> str | None:
     return _SURROGATE.sub("\ufffd", value)
 
 
-def triage_line(raw: str | None) -> tuple[str, int | None, str | None, int | None]:
-    """Class one line; returns (status, n_keys, name, age)."""
+_NOT_OBJECT = (None, None, None, None)
+
+
+def triage_line(raw: str | None) -> tuple:
+    """Class one line; returns (status, n_keys, name, age, ts)."""
     if raw is None:
-        return ("failed", None, None, None)
+        return ("failed", *_NOT_OBJECT)
     try:
         value = _DECODER.decode(raw)
     except (ValueError, RecursionError):
-        return ("failed", None, None, None)
+        return ("failed", *_NOT_OBJECT)
     if isinstance(value, dict):
-        return ("object", len(value), _text(value.get("name")), _integral_64(value.get("age")))
+        return ("object", len(value), _text(value.get("name")), _integral_64(value.get("age")), _text(value.get("ts")))
     if isinstance(value, list):
-        return ("other", None, None, None)
-    return ("failed", None, None, None)
+        return ("other", *_NOT_OBJECT)
+    return ("failed", *_NOT_OBJECT)
 
 
 @pandas_udf(TRIAGE_TYPE)
 def _triage_batch(raw: pd.Series) -> pd.DataFrame:
     rows = [triage_line(None if v is None or v is pd.NA else v) for v in raw]
-    out = pd.DataFrame(rows, columns=["status", "n_keys", "name", "age"])
+    out = pd.DataFrame(rows, columns=["status", "n_keys", "name", "age", "ts"])
     out["n_keys"] = out["n_keys"].astype("Int32")
     out["age"] = out["age"].astype("Int64")
     return out
 
 
 def json_triage(raw: Column | str) -> Column:
-    """Struct column `(status, n_keys, name, age)` for a raw JSON line."""
+    """Struct column `(status, n_keys, name, age, ts)` for a raw JSON line."""
     return _triage_batch(F.col(raw) if isinstance(raw, str) else raw)

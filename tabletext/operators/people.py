@@ -18,10 +18,10 @@ from tabletext.functions.text import split_fields
 
 
 def triage(json_lines: DataFrame, raw_col: str = "raw", keep: list[str] | None = None) -> DataFrame:
-    """`(*keep, status, n_keys, name, age)` for every line, bad ones included."""
+    """`(*keep, status, n_keys, name, age, ts)` for every line, bad ones included."""
     cols = keep if keep is not None else ["file_path", "line_no"]
     return json_lines.select(*cols, json_triage(raw_col).alias("_t")).select(
-        *cols, "_t.status", "_t.n_keys", "_t.name", "_t.age"
+        *cols, "_t.status", "_t.n_keys", "_t.name", "_t.age", "_t.ts"
     )
 
 

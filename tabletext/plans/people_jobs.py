@@ -33,7 +33,7 @@ def _people(spark: SparkSession, base_dir: str) -> DataFrame:
 # DuckDB statement of the triage: its JSON check also accepts trailing commas
 # and NaN, which are rejected here after blanking string literals; duplicate
 # keys are read from `json_each`, last one winning.
-_DUCK_TRIAGE = r"""
+JSON_TRIAGE_CTE = r"""
 WITH t AS (
   SELECT file_path, line_no, raw, arrived_at,
     CASE WHEN coalesce(json_valid(raw), false)
@@ -61,7 +61,7 @@ def json_line_triage(spark: SparkSession, base_dir: str) -> DataFrame:
     return people.triage(_json(spark, base_dir)).select("file_path", "line_no", "status", "n_keys", "name", "age")
 
 
-JSON_LINE_TRIAGE_SQL = _DUCK_TRIAGE + """
+JSON_LINE_TRIAGE_SQL = JSON_TRIAGE_CTE + """
 SELECT t.file_path, t.line_no, t.status, p.n_keys, p.name, p.age
 FROM t LEFT JOIN (SELECT DISTINCT * FROM people) p
   ON t.status = 'object' AND t.file_path = p.file_path AND t.line_no = p.line_no
@@ -73,7 +73,7 @@ def json_quality_by_file(spark: SparkSession, base_dir: str) -> DataFrame:
     return people.quality_by_file(_json(spark, base_dir))
 
 
-JSON_QUALITY_BY_FILE_SQL = _DUCK_TRIAGE + """
+JSON_QUALITY_BY_FILE_SQL = JSON_TRIAGE_CTE + """
 SELECT file_path, count(*)::BIGINT AS n_rows,
   (count(*) FILTER (WHERE status = 'object'))::BIGINT AS n_object,
   (count(*) FILTER (WHERE status = 'other'))::BIGINT AS n_other,
@@ -100,7 +100,7 @@ def people_json_to_row_text(spark: SparkSession, base_dir: str, output_path: str
     return lines
 
 
-PEOPLE_JSON_TO_ROW_TEXT_SQL = _DUCK_TRIAGE + """
+PEOPLE_JSON_TO_ROW_TEXT_SQL = JSON_TRIAGE_CTE + """
 SELECT '[' || coalesce(age::VARCHAR, 'null') || ',' || coalesce(name, 'null') || ']' AS line FROM people
 """
 
@@ -117,7 +117,7 @@ _DUCK_CSV_FIELD = (
     "WHEN regexp_matches({v}, '[,\"\\r\\n]') THEN '\"' || replace({v}, '\"', '\"\"') || '\"' ELSE {v} END"
 )
 
-PEOPLE_JSON_TO_CSV_SQL = _DUCK_TRIAGE + f"""
+PEOPLE_JSON_TO_CSV_SQL = JSON_TRIAGE_CTE + f"""
 SELECT {_DUCK_CSV_FIELD.format(v='name')} || ',' || coalesce(age::VARCHAR, '') AS line FROM people
 """
 
@@ -131,7 +131,7 @@ def people_json_to_parquet(spark: SparkSession, base_dir: str, output_path: str
     return read_parquet(spark, path)
 
 
-PEOPLE_JSON_TO_PARQUET_SQL = _DUCK_TRIAGE + "SELECT age, name FROM people"
+PEOPLE_JSON_TO_PARQUET_SQL = JSON_TRIAGE_CTE + "SELECT age, name FROM people"
 
 
 def parquet_people_report(spark: SparkSession, base_dir: str, output_path: str | None = None) -> DataFrame:
@@ -142,7 +142,7 @@ def parquet_people_report(spark: SparkSession, base_dir: str, output_path: str |
     return people.report_lines(spark.sql(f"SELECT * FROM {view}"))
 
 
-PARQUET_PEOPLE_REPORT_SQL = _DUCK_TRIAGE + """
+PARQUET_PEOPLE_REPORT_SQL = JSON_TRIAGE_CTE + """
 SELECT 'Name: ' || coalesce(age::VARCHAR, 'null') || '  favorite color:' || coalesce(name, 'null') AS line FROM people
 """
 
@@ -152,7 +152,7 @@ def people_json_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
     return _people(spark, base_dir).groupBy("name", "age").agg(F.count(F.lit(1)).alias("n_lines"))
 
 
-PEOPLE_JSON_DEDUP_SQL = _DUCK_TRIAGE + "SELECT name, age, count(*)::BIGINT AS n_lines FROM people GROUP BY name, age"
+PEOPLE_JSON_DEDUP_SQL = JSON_TRIAGE_CTE + "SELECT name, age, count(*)::BIGINT AS n_lines FROM people GROUP BY name, age"
 
 
 def people_age_plus_one(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -160,7 +160,7 @@ def people_age_plus_one(spark: SparkSession, base_dir: str) -> DataFrame:
     return _people(spark, base_dir).select("name", (F.col("age") + 1).alias("age_plus_one"))
 
 
-PEOPLE_AGE_PLUS_ONE_SQL = _DUCK_TRIAGE + "SELECT name, age + 1 AS age_plus_one FROM people"
+PEOPLE_AGE_PLUS_ONE_SQL = JSON_TRIAGE_CTE + "SELECT name, age + 1 AS age_plus_one FROM people"
 
 
 def people_over_age(spark: SparkSession, base_dir: str, bound: int = 20) -> DataFrame:
@@ -168,7 +168,7 @@ def people_over_age(spark: SparkSession, base_dir: str, bound: int = 20) -> Data
     return _people(spark, base_dir).filter(F.col("age") > bound).select("age", "name")
 
 
-PEOPLE_OVER_AGE_SQL = _DUCK_TRIAGE + "SELECT age, name FROM people WHERE age > 20"
+PEOPLE_OVER_AGE_SQL = JSON_TRIAGE_CTE + "SELECT age, name FROM people WHERE age > 20"
 
 
 def people_count_by_age(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -176,7 +176,7 @@ def people_count_by_age(spark: SparkSession, base_dir: str) -> DataFrame:
     return _people(spark, base_dir).groupBy("age").agg(F.count(F.lit(1)).alias("cnt"))
 
 
-PEOPLE_COUNT_BY_AGE_SQL = _DUCK_TRIAGE + "SELECT age, count(*)::BIGINT AS cnt FROM people GROUP BY age"
+PEOPLE_COUNT_BY_AGE_SQL = JSON_TRIAGE_CTE + "SELECT age, count(*)::BIGINT AS cnt FROM people GROUP BY age"
 
 
 def people_sort_age_desc(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -191,7 +191,7 @@ def people_sort_age_name(spark: SparkSession, base_dir: str) -> DataFrame:
     return number_rows(_people(spark, base_dir), order).select("pos", "age", "name")
 
 
-PEOPLE_SORT_AGE_NAME_SQL = _DUCK_TRIAGE + """
+PEOPLE_SORT_AGE_NAME_SQL = JSON_TRIAGE_CTE + """
 SELECT row_number() OVER (ORDER BY age DESC NULLS LAST, name ASC NULLS FIRST)::BIGINT AS pos, age, name FROM people
 """
 
@@ -201,7 +201,7 @@ def people_username(spark: SparkSession, base_dir: str) -> DataFrame:
     return _people(spark, base_dir).select(F.col("name").alias("username"), "age")
 
 
-PEOPLE_USERNAME_SQL = _DUCK_TRIAGE + "SELECT name AS username, age FROM people"
+PEOPLE_USERNAME_SQL = JSON_TRIAGE_CTE + "SELECT name AS username, age FROM people"
 
 
 def approx_age_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -84,3 +84,8 @@ def assert_same_rows(df, sql: str, base_dir: str) -> None:
     assert n_got == n_want and not missing and not extra, (
         f"{n_got} rows, expected {n_want}; missing {missing}; unexpected {extra}"
     )
+
+
+def rows_equal(a, b) -> bool:
+    """Two DataFrames hold the same multiset of rows (columns by position)."""
+    return a.count() == b.count() and a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()

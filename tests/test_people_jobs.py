@@ -43,24 +43,24 @@ def test_job_matches_sql(spark, scale, name, job, sql):
 @pytest.mark.parametrize(
     "raw,expected",
     [
-        ('{"name":"Michael","age":40}', ("object", 2, "Michael", 40)),
-        ('{"age":30.0,"name":"Andy","age":31}', ("object", 2, "Andy", 31)),
-        ('{"age":40.0}', ("object", 1, None, 40)),
-        ('{"age":"40","name":7}', ("object", 2, None, None)),
-        ('{"age":3.5}', ("object", 1, None, None)),
-        ('{"age":9223372036854775808}', ("object", 1, None, None)),
-        ('{"age":true}', ("object", 1, None, None)),
-        ("[1,2]", ("other", None, None, None)),
-        ("3", ("failed", None, None, None)),
-        ("null", ("failed", None, None, None)),
-        ("{bad", ("failed", None, None, None)),
-        ("", ("failed", None, None, None)),
-        ("   ", ("failed", None, None, None)),
-        ("{'a':1}", ("failed", None, None, None)),
-        ('{"a":1,}', ("failed", None, None, None)),
-        ('{"a":1} x', ("failed", None, None, None)),
-        ('{"a":NaN}', ("failed", None, None, None)),
-        (' \t{"Name":"x"}\r\n', ("object", 1, None, None)),
+        ('{"name":"Michael","age":40}', ("object", 2, "Michael", 40, None)),
+        ('{"age":30.0,"name":"Andy","age":31}', ("object", 2, "Andy", 31, None)),
+        ('{"age":40.0}', ("object", 1, None, 40, None)),
+        ('{"age":"40","name":7}', ("object", 2, None, None, None)),
+        ('{"age":3.5}', ("object", 1, None, None, None)),
+        ('{"age":9223372036854775808}', ("object", 1, None, None, None)),
+        ('{"age":true}', ("object", 1, None, None, None)),
+        ("[1,2]", ("other", None, None, None, None)),
+        ("3", ("failed", None, None, None, None)),
+        ("null", ("failed", None, None, None, None)),
+        ("{bad", ("failed", None, None, None, None)),
+        ("", ("failed", None, None, None, None)),
+        ("   ", ("failed", None, None, None, None)),
+        ("{'a':1}", ("failed", None, None, None, None)),
+        ('{"a":1,}', ("failed", None, None, None, None)),
+        ('{"a":1} x', ("failed", None, None, None, None)),
+        ('{"a":NaN}', ("failed", None, None, None, None)),
+        (' \t{"Name":"x"}\r\n', ("object", 1, None, None, None)),
     ],
 )
 def test_triage_cases(raw, expected):
