@@ -20,10 +20,6 @@ from tabletext.functions.text import (
     space_words,
 )
 
-# Hot files are split this many ways before the per-file top-k window.
-TOP_K_SALT = 64
-
-
 def explode_tokens(lines: DataFrame, line_col: str = "line", keep_cols: list[str] | None = None) -> DataFrame:
     """One row per space token of each line (`word`), empty tokens included."""
     keep = [F.col(c) for c in keep_cols or []]
@@ -83,22 +79,14 @@ def file_word_counts(lines: DataFrame, file_col: str = "file_path", line_col: st
 def top_words_per_file(lines: DataFrame, k: int = 10, file_col: str = "file_path", line_col: str = "line") -> DataFrame:
     """`(file_path, rank, word, cnt)`: each file's k most frequent words.
 
-    Ties rank by word in code-point order. The ranking runs in two exact
-    steps so a file with a huge vocabulary is not ranked in one task: first
-    within (file, hash(word) mod TOP_K_SALT), keeping k per slice, then over
-    the at most TOP_K_SALT * k survivors of each file.
+    Ties rank by word in code-point order. The rank filter lets Spark insert
+    a partial group limit before the shuffle, so each task sends at most k
+    rows per file and a file with a huge vocabulary is not ranked in one task.
     """
-    counts = file_word_counts(lines, file_col, line_col).withColumn(
-        "_salt", F.pmod(F.xxhash64("word"), F.lit(TOP_K_SALT))
-    )
     order = [F.col("cnt").desc(), F.col("word").asc()]
-    local = (
-        counts.withColumn("_r", F.row_number().over(Window.partitionBy("file_path", "_salt").orderBy(*order)))
-        .filter(F.col("_r") <= k)
-        .drop("_r", "_salt")
-    )
+    counts = file_word_counts(lines, file_col, line_col)
     return (
-        local.withColumn("rank", F.row_number().over(Window.partitionBy("file_path").orderBy(*order)))
+        counts.withColumn("rank", F.row_number().over(Window.partitionBy("file_path").orderBy(*order)))
         .filter(F.col("rank") <= k)
         .select("file_path", F.col("rank").cast("int"), "word", "cnt")
     )
@@ -115,16 +103,12 @@ def word_document_frequency(lines: DataFrame, file_col: str = "file_path", line_
 
 def bigram_counts(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """`(first, second, cnt)`: adjacent non-empty tokens within a line."""
-    words = space_words(line_col)
-    pairs = F.when(
-        F.size(words) >= 2,
-        F.arrays_zip(
-            F.slice(words, 1, F.size(words) - 1).alias("first"),
-            F.slice(words, 2, F.size(words) - 1).alias("second"),
-        ),
-    )
+    w = F.col("_w")
+    n = F.size(w)
+    pairs = F.when(n >= 2, F.arrays_zip(F.slice(w, 1, n - 1).alias("first"), F.slice(w, 2, n - 1).alias("second")))
     return (
-        lines.select(F.explode(pairs).alias("p"))
+        lines.select(space_words(line_col).alias("_w"))
+        .select(F.explode(pairs).alias("p"))
         .select(F.col("p.first").alias("first"), F.col("p.second").alias("second"))
         .groupBy("first", "second")
         .agg(F.count(F.lit(1)).alias("cnt"))

@@ -78,9 +78,32 @@ def new_table_name(label: str) -> str:
     return f"{label}_{uuid.uuid4().hex[:12]}"
 
 
-def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read one Parquet table `<base_dir>/<name>.parquet`."""
-    return spark.read.parquet(os.path.join(base_dir, f"{name}.parquet"))
+# Inputs smaller than this are never spread out: one task reads them fast.
+REBALANCE_MIN_BYTES = 1 << 20
+
+
+def _path_bytes(spark: SparkSession, path: str) -> int:
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return int(fs.getContentSummary(hadoop_path).getLength())
+
+
+def read_table(spark: SparkSession, base_dir: str, name: str, rebalance: bool = True) -> DataFrame:
+    """Read one Parquet table `<base_dir>/<name>.parquet`.
+
+    A table stored as fewer splits than the session has task slots (say one
+    large file with one row group) would run every per-row step in a few
+    tasks; such an input is spread over all slots first. A table already in
+    many splits, as any large table is, is read as it is.
+    """
+    path = os.path.join(base_dir, f"{name}.parquet")
+    df = spark.read.parquet(path)
+    if rebalance:
+        slots = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < slots and _path_bytes(spark, path) >= REBALANCE_MIN_BYTES:
+            df = df.repartition(slots)
+    return df
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
