@@ -122,10 +122,16 @@ def count_vocabulary_terms(docs: DataFrame, vocabulary: DataFrame, words_col: st
     """`(doc_id, term_index, term, cnt)` for vocabulary terms present in each document.
 
     The vocabulary is a bounded table (its size is a parameter), broadcast
-    to every task.
+    to every task; words outside it are dropped before the shuffle, so only
+    vocabulary terms are counted.
     """
-    counts = doc_term_counts(docs, words_col, id_col)
-    return counts.join(F.broadcast(vocabulary), "term").select(id_col, "term_index", "term", "cnt")
+    words = docs.select(id_col, F.explode(words_col).alias("term"))
+    return (
+        words.join(F.broadcast(vocabulary), "term")
+        .groupBy(id_col, "term_index", "term")
+        .agg(F.count(F.lit(1)).alias("cnt"))
+        .select(id_col, "term_index", "term", "cnt")
+    )
 
 
 def vocabulary_frame(spark, terms: list[str]) -> DataFrame:

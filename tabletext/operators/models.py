@@ -27,9 +27,11 @@ CLASSIFIER_SETTINGS = {"numFeatures": 1000, "maxIter": 10, "regParam": 0.01}
 def fit_word2vec(docs: DataFrame, words_col: str = "words", seed: int = 42, num_partitions: int = 1, **overrides) -> Word2VecModel:
     """Fit word vectors on the non-null word lists.
 
-    MLlib builds the vocabulary on the driver; at large scale raise
-    `minCount` to bound it, and raise `num_partitions` to train in parallel
-    (the vectors then depend on the partitioning, but stay repeatable).
+    With one training partition (the default) a rerun with the same seed and
+    input gives the same vectors. More partitions train in parallel, but
+    MLlib redistributes the sentences through a shuffle whose fetch order is
+    not fixed, so the vectors then vary slightly between runs. MLlib builds
+    the vocabulary on the driver; at large scale raise `minCount` to bound it.
     """
     settings = dict(WORD2VEC_SETTINGS, **overrides)
     w2v = Word2Vec(inputCol=words_col, outputCol="_w2v", seed=seed, numPartitions=num_partitions, **settings)
