@@ -26,9 +26,11 @@ from tabletext.operators import students as student_ops
 from tabletext.sources import tables
 
 BATCH_COLUMN = "stream_batch"
+# New files taken per micro-batch: bounds a batch when a backlog has built up.
+MAX_FILES_PER_TRIGGER = 1000
 
 
-def file_stream(spark: SparkSession, source: str, max_files_per_trigger: int = 1) -> DataFrame:
+def file_stream(spark: SparkSession, source: str, max_files_per_trigger: int = MAX_FILES_PER_TRIGGER) -> DataFrame:
     """A stream over the Parquet files of `source`, oldest first."""
     schema = spark.read.parquet(source).schema
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(source)
