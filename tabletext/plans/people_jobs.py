@@ -7,7 +7,7 @@ write to a fresh folder under the workspace and refuse an existing one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabletext.operators import approx, people
@@ -276,3 +276,21 @@ PEOPLE_TEXT_PARSE_ERRORS_SQL = _DUCK_PARSED_PEOPLE + """
 SELECT file_path, line_no, line, CASE WHEN nf < 2 THEN 'missing_field' ELSE 'bad_age' END AS reason
 FROM q WHERE nf < 2 OR age IS NULL
 """
+
+
+def people_oldest_k(spark: SparkSession, base_dir: str, k: int = 3) -> DataFrame:
+    """The k oldest people (ages known), ties by name: a top-k report.
+
+    Spark plans the sort with a limit as a per-task top-k followed by one
+    merge of at most k rows per task.
+    """
+    ranked = _people(spark, base_dir).filter(F.col("age").isNotNull())
+    order = [F.col("age").desc(), F.col("name").asc_nulls_first()]
+    top = ranked.orderBy(*order).limit(k)
+    return top.select(F.row_number().over(Window.orderBy(*order)).cast("bigint").alias("pos"), "age", "name")
+
+
+PEOPLE_OLDEST_K_SQL = JSON_TRIAGE_CTE + """
+SELECT row_number() OVER (ORDER BY age DESC, name ASC NULLS FIRST)::BIGINT AS pos, age, name
+FROM people WHERE age IS NOT NULL ORDER BY age DESC, name ASC NULLS FIRST LIMIT 3
+"""

@@ -27,6 +27,7 @@ EXACT = [
     ("people_count_by_age", jobs.people_count_by_age, jobs.PEOPLE_COUNT_BY_AGE_SQL),
     ("people_sort_age_name", jobs.people_sort_age_name, jobs.PEOPLE_SORT_AGE_NAME_SQL),
     ("people_username", jobs.people_username, jobs.PEOPLE_USERNAME_SQL),
+    ("people_oldest_k", jobs.people_oldest_k, jobs.PEOPLE_OLDEST_K_SQL),
     ("people_text_adults_report", jobs.people_text_adults_report, jobs.PEOPLE_TEXT_ADULTS_REPORT_SQL),
     ("people_text_string_report", jobs.people_text_string_report, jobs.PEOPLE_TEXT_STRING_REPORT_SQL),
     ("people_text_parse_errors", jobs.people_text_parse_errors, jobs.PEOPLE_TEXT_PARSE_ERRORS_SQL),
