@@ -9,7 +9,7 @@ top-level keys, `name` when it is a JSON string and `age` when it is a JSON
 number with an integral value in 64 bits (`40.0` gives 40), and `ts` when it
 is a JSON string (the record's own time stamp).
 
-Spark's built-in JSON readers are lenient in ways that break this contract
+Spark's built-in JSON readers are lenient in ways that break these rules
 (they accept trailing text or single quotes, or reject duplicate keys), so
 the check runs as an Arrow-batched pandas UDF around the standard library
 parser: one small helper per batch, no rows through the driver.

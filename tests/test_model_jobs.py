@@ -33,7 +33,7 @@ def test_job_matches_sql(spark, scale, name, job, sql):
 
 
 def murmur3_32(data: bytes, seed: int = 42) -> int:
-    """Reference MurmurHash3 x86 32-bit, as a signed integer."""
+    """Plain MurmurHash3 x86 32-bit, as a signed integer."""
     c1, c2 = 0xCC9E2D51, 0x1B873593
     h = seed & 0xFFFFFFFF
     n = len(data) // 4
@@ -126,7 +126,7 @@ def test_tf_idf_job_brute_force(spark, sf001):
     assert got == want
 
 
-def test_count_vectors_fixture(spark):
+def test_count_vectors_small_documents(spark):
     docs = spark.createDataFrame([(0, ["a", "b", "c"]), (1, ["a", "b", "b", "c", "a"]), (2, None), (3, [])], "doc_id long, words array<string>")
     vocab = features.learn_vocabulary(docs, 3, 2)
     assert [tuple(r) for r in vocab.orderBy("term_index").collect()] == [(0, "a"), (1, "b"), (2, "c")]

@@ -67,7 +67,7 @@ def test_folds(spark):
     assert got == {"k": (5, 15, -13, 3), "one": (1, 7, 7, 7)}
 
 
-def test_joins_on_the_pair_fixture(spark):
+def test_joins_on_small_pairs(spark):
     left = spark.createDataFrame([("spark", 1), ("spark", 2), ("hadoop", 3), ("hadoop", 5), (None, 9)], "key string, v int")
     right = spark.createDataFrame([("spark", "fast"), (None, "n")], "key string, w string")
     inner = sorted(map(tuple, ops.join_inner(left, right).collect()), key=repr)
