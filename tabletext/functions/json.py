@@ -20,13 +20,19 @@ from __future__ import annotations
 import decimal
 import json
 import re
+import sys
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
+# Ship this module's functions to Python workers by value, so the check runs
+# on executors where this package is not installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 TRIAGE_TYPE = StructType(
     [
         StructField("status", StringType()),
@@ -46,7 +52,9 @@ def _reject_constant(token: str):
     raise ValueError(f"not JSON: {token}")
 
 
-_DECODER = json.JSONDecoder(parse_float=decimal.Decimal, parse_constant=_reject_constant)
+def _decoder() -> json.JSONDecoder:
+    """A strict decoder: exact decimals, no NaN or Infinity."""
+    return json.JSONDecoder(parse_float=decimal.Decimal, parse_constant=_reject_constant)
 
 
 def _integral_64(value) -> int | None:
@@ -71,12 +79,12 @@ def _text(value) -> str | None:
 _NOT_OBJECT = (None, None, None, None)
 
 
-def triage_line(raw: str | None) -> tuple:
+def triage_line(raw: str | None, decoder: json.JSONDecoder | None = None) -> tuple:
     """Class one line; returns (status, n_keys, name, age, ts)."""
     if raw is None:
         return ("failed", *_NOT_OBJECT)
     try:
-        value = _DECODER.decode(raw)
+        value = (decoder or _decoder()).decode(raw)
     except (ValueError, RecursionError):
         return ("failed", *_NOT_OBJECT)
     if isinstance(value, dict):
@@ -88,7 +96,8 @@ def triage_line(raw: str | None) -> tuple:
 
 @pandas_udf(TRIAGE_TYPE)
 def _triage_batch(raw: pd.Series) -> pd.DataFrame:
-    rows = [triage_line(None if v is None or v is pd.NA else v) for v in raw]
+    decoder = _decoder()
+    rows = [triage_line(None if v is None or v is pd.NA else v, decoder) for v in raw]
     out = pd.DataFrame(rows, columns=["status", "n_keys", "name", "age", "ts"])
     out["n_keys"] = out["n_keys"].astype("Int32")
     out["age"] = out["age"].astype("Int64")

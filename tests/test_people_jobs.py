@@ -123,3 +123,24 @@ def test_quantiles_within_rank_error(spark, sf001):
         target = math.ceil(q * n)
         ranks = [i + 1 for i, a in enumerate(ages) if a == age]
         assert any(abs(r - target) <= 0.01 * n for r in ranks)
+
+
+def test_json_check_runs_where_the_package_is_not_installed(tmp_path):
+    import subprocess
+    import sys
+
+    from pyspark import cloudpickle
+
+    from tabletext.functions import json as json_check
+
+    blob = tmp_path / "check.pkl"
+    blob.write_bytes(cloudpickle.dumps(json_check._triage_batch.func))
+    script = (
+        "import pickle, pandas as pd\n"
+        f"f = pickle.load(open({str(blob)!r}, 'rb'))\n"
+        "print(f(pd.Series(['{\"name\": \"x\", \"age\": 4}', '[1]', 'bad']))['status'].tolist())\n"
+    )
+    env = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
+    out = subprocess.run([sys.executable, "-c", script], cwd=tmp_path, env=env, capture_output=True, text=True)
+    assert out.returncode == 0, out.stderr[-2000:]
+    assert out.stdout.strip() == "['object', 'other', 'failed']"
