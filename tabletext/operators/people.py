@@ -32,7 +32,7 @@ def people_from_json(json_lines: DataFrame, raw_col: str = "raw") -> DataFrame:
 
 def non_object_lines(json_lines: DataFrame, raw_col: str = "raw") -> DataFrame:
     """The lines set aside by the people conversions, with their status."""
-    keep = [c for c in json_lines.columns]
+    keep = list(json_lines.columns)
     return triage(json_lines, raw_col, keep=keep).filter(F.col("status") != "object").select(*keep, "status")
 
 

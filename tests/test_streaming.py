@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 import tempfile
 
-import pytest
 from pyspark.sql import functions as F
 
 from conftest import rows_equal
