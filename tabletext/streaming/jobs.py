@@ -9,7 +9,9 @@ rows.
 Results go to a keyed *update log*: each micro-batch writes the rows it
 changed into its own folder `stream_batch=<id>`, overwriting that folder if
 the batch is replayed after a failure, so a batch lands exactly once. The
-current table is the latest row per key (`read_latest`). Stateful
+current table is the latest row per key (`read_latest`). Every
+`SNAPSHOT_EVERY` batches the current table is also written as a snapshot, and
+reads start from the newest snapshot, so a read never scans the whole history. Stateful
 aggregations keep per-key state in the state store; at scale use the RocksDB
 provider (`spark.sql.streaming.stateStore.providerClass`).
 """
@@ -26,23 +28,45 @@ from tabletext.operators import students as student_ops
 from tabletext.sources import tables
 
 BATCH_COLUMN = "stream_batch"
+# A snapshot of the current table is written every this many batches.
+SNAPSHOT_EVERY = 20
 # New files taken per micro-batch: bounds a batch when a backlog has built up.
 MAX_FILES_PER_TRIGGER = 1000
 
 
-def file_stream(spark: SparkSession, source: str, max_files_per_trigger: int = MAX_FILES_PER_TRIGGER) -> DataFrame:
+def file_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A stream over the Parquet files of `source`, oldest first."""
     schema = spark.read.parquet(source).schema
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(source)
+    per_trigger = max_files_per_trigger or MAX_FILES_PER_TRIGGER
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", per_trigger).parquet(source)
 
 
-def _log_writer(table_path: str):
+def _snapshots(table_path: str) -> str:
+    return table_path + "-snapshots"
+
+
+def _log_writer(table_path: str, key: list[str]):
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{table_path}/{BATCH_COLUMN}={batch_id}")
+        if batch_id > 0 and batch_id % SNAPSHOT_EVERY == 0:
+            current = read_latest(batch.sparkSession, table_path, key, upto=batch_id)
+            current.write.mode("overwrite").parquet(f"{_snapshots(table_path)}/{BATCH_COLUMN}={batch_id}")
 
     return write
 
 
+def _batch_ids(spark: SparkSession, folder: str) -> list[int]:
+    """Batch ids of the `stream_batch=<id>` folders directly under `folder`."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return []
+    prefix = BATCH_COLUMN + "="
+    names = [st.getPath().getName() for st in fs.listStatus(path) if st.isDirectory()]
+    return [int(n[len(prefix):]) for n in names if n.startswith(prefix)]
+
+
 def _run(stream: DataFrame, mode: str, sink, checkpoint: str) -> None:
     query = (
         stream.writeStream.outputMode(mode)
@@ -54,9 +78,22 @@ def _run(stream: DataFrame, mode: str, sink, checkpoint: str) -> None:
     query.awaitTermination()
 
 
-def read_latest(spark: SparkSession, table_path: str, key: list[str]) -> DataFrame:
-    """The current rows of an update log: the latest row written for each key."""
+def read_latest(spark: SparkSession, table_path: str, key: list[str], upto: int | None = None) -> DataFrame:
+    """The current rows of an update log: the latest row written for each key.
+
+    Starts from the newest snapshot (at or before `upto`) and adds the
+    batches after it; only those batch folders are read.
+    """
+    snaps = [b for b in _batch_ids(spark, _snapshots(table_path)) if upto is None or b <= upto]
     log = spark.read.parquet(table_path)
+    if upto is not None:
+        log = log.filter(F.col(BATCH_COLUMN) <= upto)
+    if snaps:
+        newest = max(snaps)
+        base = spark.read.parquet(f"{_snapshots(table_path)}/{BATCH_COLUMN}={newest}").withColumn(
+            BATCH_COLUMN, F.lit(newest)
+        )
+        log = log.filter(F.col(BATCH_COLUMN) > newest).unionByName(base.select(*log.columns))
     values = [c for c in log.columns if c not in key and c != BATCH_COLUMN]
     latest = F.max_by(F.struct(*values), F.col(BATCH_COLUMN))
     return log.groupBy(*key).agg(latest.alias("_v")).select(*key, *[F.col(f"_v.{c}").alias(c) for c in values])
@@ -66,7 +103,7 @@ def stream_word_count(spark: SparkSession, source: str, table_path: str, checkpo
     """Running counts of space-separated words; returns the current counts."""
     lines = file_stream(spark, source)
     counts = lines.select(F.explode(space_tokens("line")).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("cnt"))
-    _run(counts, "update", _log_writer(table_path), checkpoint)
+    _run(counts, "update", _log_writer(table_path, ["word"]), checkpoint)
     return read_latest(spark, table_path, ["word"])
 
 
@@ -74,7 +111,7 @@ def stream_pair_sums(spark: SparkSession, source: str, table_path: str, checkpoi
     """Running per-key 64-bit sum, count and truncated mean of arriving pairs."""
     pairs = file_stream(spark, source)
     sums = pairs.groupBy("key").agg(F.sum(F.col("value").cast("bigint")).alias("total"), F.count(F.lit(1)).alias("n"))
-    _run(sums, "update", _log_writer(table_path), checkpoint)
+    _run(sums, "update", _log_writer(table_path, ["key"]), checkpoint)
     return read_latest(spark, table_path, ["key"]).withColumn("mean", F.expr("total div n"))
 
 
@@ -86,7 +123,7 @@ def stream_json_triage_counts(spark: SparkSession, source: str, table_path: str,
         .groupBy("file_path", "status")
         .agg(F.count(F.lit(1)).alias("cnt"))
     )
-    _run(counts, "update", _log_writer(table_path), checkpoint)
+    _run(counts, "update", _log_writer(table_path, ["file_path", "status"]), checkpoint)
     return read_latest(spark, table_path, ["file_path", "status"])
 
 
@@ -123,7 +160,7 @@ def stream_cells_latest(spark: SparkSession, source: str, table_path: str, check
     cells = file_stream(spark, source)
     best = F.max_by(F.struct("value", "version"), F.struct("version", "value"))
     latest = cells.groupBy(*cell_ops.CELL_KEY).agg(best.alias("_c")).select(*cell_ops.CELL_KEY, "_c.value", "_c.version")
-    _run(latest, "update", _log_writer(table_path), checkpoint)
+    _run(latest, "update", _log_writer(table_path, cell_ops.CELL_KEY), checkpoint)
     return read_latest(spark, table_path, cell_ops.CELL_KEY).select(*cell_ops.CELL_COLUMNS)
 
 
@@ -171,5 +208,5 @@ def stream_people_daily_late(spark: SparkSession, source: str, table_path: str,
         .agg(F.count(F.lit(1)).alias("n_people"))
         .select(day.alias("day"), "n_people")
     )
-    _run(daily, "update", _log_writer(table_path), checkpoint)
+    _run(daily, "update", _log_writer(table_path, ["day"]), checkpoint)
     return read_latest(spark, table_path, ["day"])

@@ -99,3 +99,16 @@ def test_daily_late_drops_rows_behind_watermark(spark):
     df.subtract(df.limit(2)).coalesce(1).write.mode("append").parquet(source)
     got = {str(r["day"]): r["n_people"] for r in jobs.stream_people_daily_late(spark, source, out, checkpoint).collect()}
     assert got == {"2024-01-10": 2, "2024-01-09": 1}
+
+
+def test_snapshots_bound_the_log_and_keep_results(spark, monkeypatch):
+    # made-up pairs delivered as 7 files, one micro-batch each, a snapshot every 2
+    monkeypatch.setattr(jobs, "SNAPSHOT_EVERY", 2)
+    monkeypatch.setattr(jobs, "MAX_FILES_PER_TRIGGER", 1)
+    df = spark.createDataFrame([(f"k{i % 5}" if i % 7 else None, i - 20) for i in range(70)], "key string, value int")
+    source, out, checkpoint = _folders()
+    for i in range(7):
+        df.filter(F.pmod(F.col("value"), F.lit(7)) == i).coalesce(1).write.mode("append").parquet(source)
+    got = jobs.stream_pair_sums(spark, source, out, checkpoint)
+    assert rows_equal(got.select("key", "total", "n", "mean"), pairs.sum_count_mean(df))
+    assert jobs._batch_ids(spark, out + "-snapshots")
