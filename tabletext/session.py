@@ -13,6 +13,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tabletext.sources import paths
+
 
 def build_session(
     master: str | None = None,
@@ -82,13 +84,6 @@ def new_table_name(label: str) -> str:
 REBALANCE_MIN_BYTES = 1 << 20
 
 
-def _path_bytes(spark: SparkSession, path: str) -> int:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return int(fs.getContentSummary(hadoop_path).getLength())
-
-
 def read_table(spark: SparkSession, base_dir: str, name: str, rebalance: bool = True) -> DataFrame:
     """Read one Parquet table `<base_dir>/<name>.parquet`.
 
@@ -101,7 +96,7 @@ def read_table(spark: SparkSession, base_dir: str, name: str, rebalance: bool =
     df = spark.read.parquet(path)
     if rebalance:
         slots = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < slots and _path_bytes(spark, path) >= REBALANCE_MIN_BYTES:
+        if df.rdd.getNumPartitions() < slots and paths.total_bytes(spark, path) >= REBALANCE_MIN_BYTES:
             df = df.repartition(slots)
     return df
 

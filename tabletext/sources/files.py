@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabletext.sources import paths
+
 # A CSV record: fields separated by commas, each either quoted (with inner
 # quotes doubled, line breaks allowed) or unquoted, then a line feed or the
 # end of the file; at least one character long.
@@ -42,15 +44,8 @@ def read_parquet(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def _fs_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hadoop_path))
-
-
 def _refuse_existing(spark: SparkSession, path: str) -> None:
-    if _fs_exists(spark, path):
+    if paths.exists(spark, path):
         raise FileExistsError(f"output path already exists: {path}")
 
 

@@ -25,7 +25,7 @@ from tabletext.functions.json import json_triage
 from tabletext.functions.text import space_tokens
 from tabletext.operators import cells as cell_ops
 from tabletext.operators import students as student_ops
-from tabletext.sources import tables
+from tabletext.sources import paths, tables
 
 BATCH_COLUMN = "stream_batch"
 # A snapshot of the current table is written every this many batches.
@@ -57,14 +57,8 @@ def _log_writer(table_path: str, key: list[str]):
 
 def _batch_ids(spark: SparkSession, folder: str) -> list[int]:
     """Batch ids of the `stream_batch=<id>` folders directly under `folder`."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return []
     prefix = BATCH_COLUMN + "="
-    names = [st.getPath().getName() for st in fs.listStatus(path) if st.isDirectory()]
-    return [int(n[len(prefix):]) for n in names if n.startswith(prefix)]
+    return [int(n[len(prefix):]) for n in paths.child_folders(spark, folder) if n.startswith(prefix)]
 
 
 def _run(stream: DataFrame, mode: str, sink, checkpoint: str) -> None:
