@@ -182,3 +182,15 @@ def test_upsert_by_id_twice(spark, scale):
     for _ in range(2):
         out = student_jobs.upsert_students_by_id(spark, batches, path)
     assert_same_rows(out, student_jobs.STUDENT_UPSERT_SQL, folder)
+
+
+def test_insert_by_position_and_by_name(spark):
+    db = f"school_{uuid.uuid4().hex[:8]}"
+    spark.sql(f"CREATE DATABASE {db} LOCATION '{new_output_path(spark, db)}'")
+    spark.sql(f"CREATE TABLE {db}.student (id INT, name STRING, gender STRING, age INT) USING parquet")
+    # made-up student with id and age swapped in column order
+    swapped = spark.createDataFrame([(26, "Rongcheng", "M", 3)], "age int, name string, gender string, id int")
+    tables.insert_by_position(swapped, f"{db}.student")
+    tables.insert_by_position(swapped, f"{db}.student", by_name=True)
+    rows = sorted(tuple(r) for r in spark.table(f"{db}.student").collect())
+    assert rows == [(3, "Rongcheng", "M", 26), (26, "Rongcheng", "M", 3)]
