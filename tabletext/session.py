@@ -39,6 +39,10 @@ def build_session(
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
+        # Stream state in RocksDB: memory stays bounded for large key spaces.
+        "spark.sql.streaming.stateStore.providerClass": (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        ),
         # Checkpoints made by this session are removed once nothing uses them.
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     }

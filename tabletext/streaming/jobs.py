@@ -11,9 +11,9 @@ changed into its own folder `stream_batch=<id>`, overwriting that folder if
 the batch is replayed after a failure, so a batch lands exactly once. The
 current table is the latest row per key (`read_latest`). Every
 `SNAPSHOT_EVERY` batches the current table is also written as a snapshot, and
-reads start from the newest snapshot, so a read never scans the whole history. Stateful
-aggregations keep per-key state in the state store; at scale use the RocksDB
-provider (`spark.sql.streaming.stateStore.providerClass`).
+reads start from the newest snapshot, so a read never scans the whole history.
+Stateful aggregations keep per-key state in the state store (RocksDB in
+sessions from `build_session`).
 """
 
 from __future__ import annotations
