@@ -184,3 +184,17 @@ def test_classifier_recomputed_and_beats_majority(spark, sf001):
     acc = models.score(model, train, keep=["label"]).select(F.avg((F.col("label") == F.col("prediction")).cast("double"))).first()[0]
     ones = train.select(F.avg("label")).first()[0]
     assert acc > max(ones, 1 - ones)
+
+
+@pytest.mark.parametrize("vocab_size,min_df", [(3, 2), (25, 5)])
+def test_vocabulary_agrees_with_mllib(spark, sf001, vocab_size, min_df):
+    from pyspark.ml.feature import CountVectorizer
+
+    docs = spark.read.parquet(f"{sf001}/token_docs.parquet").filter(F.col("words").isNotNull())
+    ours = features.learn_vocabulary(docs, vocab_size, min_df).orderBy("term_index").collect()
+    stock = CountVectorizer(inputCol="words", outputCol="v", vocabSize=vocab_size, minDF=float(min_df)).fit(docs).vocabulary
+    counts = {r["term"]: r["total"] for r in features.doc_term_counts(docs).groupBy("term").agg(F.sum("cnt").alias("total")).collect()}
+    boundary = counts[ours[-1]["term"]]
+    # terms tied with the last kept count may be chosen either way
+    assert {r["term"] for r in ours if counts[r["term"]] > boundary} == {t for t in stock if counts[t] > boundary}
+    assert len(ours) == len(stock)
