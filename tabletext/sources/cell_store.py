@@ -1,13 +1,19 @@
-"""A wide-column cell store kept as catalog tables.
+"""A wide-column cell store kept as catalog tables, append-only.
 
 A store is a database holding two managed Parquet tables:
 
-* `cells`: one row per stored cell version, partitioned by `table_name`, so
-  dropping a table drops its partition and never rewrites other tables;
-* `cell_families`: the declared `(table_name, family)` pairs.
-
-Writes are bulk appends of DataFrames; a write that holds a cell of an
-undeclared family is rejected before anything is stored.
+* `cells`: one row per stored cell version, partitioned by `table_name` and
+  `generation`;
+* `cell_families`: `(table_name, family, generation, dropped)` rows declaring
+  families (a table without families has one row with a null family).
+
+Nothing is ever deleted or rewritten. Dropping a table appends a drop marker
+at a new generation; recreating it declares its families at a new
+generation. Reads see, for each table, only the cells of
+its current generation, so a dropped table is empty at once and a recreated
+one starts empty, while earlier generations stay on disk. Writes are bulk
+appends of DataFrames; a write holding a cell of an undeclared family is
+rejected before anything is stored.
 """
 
 from __future__ import annotations
@@ -17,6 +23,8 @@ from pyspark.sql import functions as F
 
 from tabletext.operators.cells import CELL_COLUMNS
 
+_STORED = ["row_key", "family", "qualifier", "value", "version", "table_name", "generation"]
+
 
 class UndeclaredFamilyError(ValueError):
     """A write held cells of a column family its table does not declare."""
@@ -36,36 +44,78 @@ def create_store(spark: SparkSession, store: str, location: str | None = None) -
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {store}{where}")
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {_cells_table(store)} "
-        "(row_key BINARY, family STRING, qualifier STRING, value BINARY, version BIGINT, table_name STRING) "
-        "USING parquet PARTITIONED BY (table_name)"
+        "(row_key BINARY, family STRING, qualifier STRING, value BINARY, version BIGINT, "
+        "table_name STRING, generation INT) USING parquet PARTITIONED BY (table_name, generation)"
+    )
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {_families_table(store)} "
+        "(table_name STRING, family STRING, generation INT, dropped BOOLEAN) USING parquet"
     )
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {_families_table(store)} (table_name STRING, family STRING) USING parquet")
 
 
-def cells(spark: SparkSession, store: str) -> DataFrame:
-    """All stored cells, in the cell-table column order."""
-    return spark.table(_cells_table(store)).select(*CELL_COLUMNS)
+def _generations(spark: SparkSession, store: str) -> DataFrame:
+    """`(table_name, generation)`: the newest generation of every table ever declared."""
+    return spark.table(_families_table(store)).groupBy("table_name").agg(F.max("generation").alias("generation"))
+
+
+def _current_declarations(spark: SparkSession, store: str) -> DataFrame:
+    """Declaration rows of the newest generation of every table that exists."""
+    newest = spark.table(_families_table(store)).join(_generations(spark, store), ["table_name", "generation"], "left_semi")
+    dropped = newest.groupBy("table_name").agg(F.max(F.col("dropped").cast("int")).alias("_d")).filter("_d = 1")
+    return newest.join(dropped, "table_name", "left_anti")
+
+
+def tables(spark: SparkSession, store: str) -> DataFrame:
+    """`(table_name, generation)` of the tables that currently exist."""
+    return _current_declarations(spark, store).select("table_name", "generation").distinct()
 
 
 def families(spark: SparkSession, store: str) -> DataFrame:
-    """Declared `(table_name, family)` pairs."""
-    return spark.table(_families_table(store))
+    """Declared `(table_name, family)` pairs of the tables that currently exist."""
+    return _current_declarations(spark, store).filter(F.col("family").isNotNull()).select("table_name", "family").distinct()
+
+
+def cells(spark: SparkSession, store: str) -> DataFrame:
+    """All cells of the current generation of every existing table.
+
+    The generation table has one row per table, a bounded metadata table,
+    and is broadcast.
+    """
+    stored = spark.table(_cells_table(store))
+    return stored.join(F.broadcast(tables(spark, store)), ["table_name", "generation"], "left_semi").select(*CELL_COLUMNS)
+
+
+def _exists(spark: SparkSession, store: str, table: str) -> bool:
+    return not tables(spark, store).filter(F.col("table_name") == table).isEmpty()
+
+
+def _next_generation(spark: SparkSession, store: str, table: str) -> int:
+    newest = _generations(spark, store).filter(F.col("table_name") == table).select("generation").first()
+    return 0 if newest is None else int(newest[0]) + 1
+
+
+def _declare_at(spark: SparkSession, store: str, table: str, table_families: list[str], generation: int, dropped: bool = False) -> None:
+    rows = [(table, f, generation, dropped) for f in (table_families or [None])]
+    spark.createDataFrame(rows, "table_name string, family string, generation int, dropped boolean").write.insertInto(
+        _families_table(store)
+    )
 
 
 def declare(spark: SparkSession, store: str, table: str, table_families: list[str]) -> None:
-    """Add declared families for a table."""
-    rows = [(table, f) for f in table_families]
-    spark.createDataFrame(rows, "table_name string, family string").write.insertInto(_families_table(store))
+    """Declare a new table with its families, or more families for an existing one."""
+    generation = _next_generation(spark, store, table)
+    if _exists(spark, store, table):
+        generation -= 1
+    _declare_at(spark, store, table, table_families, generation)
 
 
-def _append(df: DataFrame, store: str) -> None:
-    order = ["row_key", "family", "qualifier", "value", "version", "table_name"]
-    df.select(*order).write.insertInto(_cells_table(store))
+def _with_generation(spark: SparkSession, store: str, cell_rows: DataFrame) -> DataFrame:
+    return cell_rows.select(*CELL_COLUMNS).join(F.broadcast(_generations(spark, store)), "table_name").select(*_STORED)
 
 
 def load_unchecked(spark: SparkSession, store: str, cell_rows: DataFrame) -> None:
-    """Bulk-append cells as they are, for restoring a store's content."""
-    _append(cell_rows.select(*CELL_COLUMNS), store)
+    """Bulk-append cells as they are (families unchecked), to restore a store's content."""
+    _with_generation(spark, store, cell_rows).write.insertInto(_cells_table(store))
 
 
 def put(spark: SparkSession, store: str, cell_rows: DataFrame) -> None:
@@ -74,25 +124,21 @@ def put(spark: SparkSession, store: str, cell_rows: DataFrame) -> None:
     bad = cell_rows.join(F.broadcast(families(spark, store)), ["table_name", "family"], "left_anti")
     if not bad.isEmpty():
         raise UndeclaredFamilyError("write holds cells of undeclared column families")
-    _append(cell_rows, store)
+    _with_generation(spark, store, cell_rows).write.insertInto(_cells_table(store))
 
 
 def drop_table(spark: SparkSession, store: str, table: str) -> None:
-    """Remove a table's cells and declared families, if present."""
-    spark.sql(f"ALTER TABLE {_cells_table(store)} DROP IF EXISTS PARTITION (table_name = '{table}')")
-    kept = [tuple(r) for r in families(spark, store).filter(F.col("table_name") != table).collect()]
-    spark.createDataFrame(kept, "table_name string, family string").write.mode("overwrite").insertInto(
-        _families_table(store), overwrite=True
-    )
+    """Drop a table if it exists: later reads see none of its cells."""
+    if _exists(spark, store, table):
+        _declare_at(spark, store, table, [], _next_generation(spark, store, table), dropped=True)
 
 
 def recreate_table(spark: SparkSession, store: str, table: str, table_families: list[str]) -> None:
-    """Drop `table` if present, then declare it again, empty, with `table_families`."""
-    drop_table(spark, store, table)
-    declare(spark, store, table, table_families)
+    """Drop `table` if present, then create it again, empty, with `table_families`."""
+    _declare_at(spark, store, table, table_families, _next_generation(spark, store, table))
 
 
 def max_version(spark: SparkSession, store: str) -> int:
-    """The largest stored version, or 0 for an empty store."""
+    """The largest stored version of the current cells, or 0 for an empty store."""
     value = cells(spark, store).agg(F.max("version")).first()[0]
     return int(value or 0)

@@ -105,9 +105,11 @@ def _store(spark, folder):
     store = f"cs_{uuid.uuid4().hex[:8]}"
     spark.sql(f"CREATE DATABASE {store} LOCATION '{new_output_path(spark, store)}'")
     cell_store.create_store(spark, store)
-    for table, fams in cell_ops.DECLARED_FAMILIES.items():
-        cell_store.declare(spark, store, table, fams)
-    cell_store.load_unchecked(spark, store, read_table(spark, folder, "cells"))
+    stored = read_table(spark, folder, "cells")
+    present = [r[0] for r in stored.select("table_name").distinct().collect()]
+    for table in sorted(set(present) | set(cell_ops.DECLARED_FAMILIES)):
+        cell_store.declare(spark, store, table, cell_ops.DECLARED_FAMILIES.get(table, []))
+    cell_store.load_unchecked(spark, store, stored)
     return store
 
 
@@ -177,11 +179,12 @@ def test_batch_load_once_is_idempotent(spark, scale):
 def test_upsert_by_id_twice(spark, scale):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], scale)
     path = new_output_path(spark, "students")
-    read_table(spark, folder, "students").write.parquet(path)
+    tables.write_version(read_table(spark, folder, "students"), path)
     batches = read_table(spark, folder, "student_text")
     for _ in range(2):
         out = student_jobs.upsert_students_by_id(spark, batches, path)
     assert_same_rows(out, student_jobs.STUDENT_UPSERT_SQL, folder)
+    assert tables.table_versions(spark, path) == [0, 1, 2]
 
 
 def test_insert_by_position_and_by_name(spark):
@@ -194,3 +197,19 @@ def test_insert_by_position_and_by_name(spark):
     tables.insert_by_position(swapped, f"{db}.student", by_name=True)
     rows = sorted(tuple(r) for r in spark.table(f"{db}.student").collect())
     assert rows == [(3, "Rongcheng", "M", 26), (26, "Rongcheng", "M", 3)]
+
+
+def test_drop_hides_cells_and_recreate_starts_empty(spark, sf001):
+    store = _store(spark, sf001)
+    before = cell_store.cells(spark, store).filter("table_name = 'student'").count()
+    assert before > 0
+    cell_store.drop_table(spark, store, "student")
+    assert cell_store.cells(spark, store).filter("table_name = 'student'").isEmpty()
+    sample = spark.createDataFrame([("student", b"1", "info", "name", b"x", 1)], "table_name string, row_key binary, family string, qualifier string, value binary, version bigint")
+    with pytest.raises(cell_store.UndeclaredFamilyError):
+        cell_store.put(spark, store, sample)
+    cell_store.recreate_table(spark, store, "student", ["info"])
+    assert cell_store.cells(spark, store).filter("table_name = 'student'").isEmpty()
+    cell_store.put(spark, store, sample)
+    assert cell_store.cells(spark, store).filter("table_name = 'student'").count() == 1
+    assert not cell_store.cells(spark, store).filter("table_name = 'test1'").isEmpty()
