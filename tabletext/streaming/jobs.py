@@ -6,9 +6,10 @@ arrived and stops, and keeps its progress and state in a checkpoint folder:
 a rerun resumes where the last one stopped, neither skipping nor recounting
 rows.
 
-Results go to a keyed *update log*: each micro-batch writes the rows it
-changed into its own folder `stream_batch=<id>`, overwriting that folder if
-the batch is replayed after a failure, so a batch lands exactly once. The
+Results go to a keyed *update log*: each micro-batch appends the rows it
+changed into its own folder `stream_batch=<id>`. A batch replayed after a
+failure appends the same rows again, which leaves the latest row of every
+key unchanged, so nothing is ever overwritten or deleted. The
 current table is the latest row per key (`read_latest`). Every
 `SNAPSHOT_EVERY` batches the current table is also written as a snapshot, and
 reads start from the newest snapshot, so a read never scans the whole history.
@@ -47,10 +48,10 @@ def _snapshots(table_path: str) -> str:
 
 def _log_writer(table_path: str, key: list[str]):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{table_path}/{BATCH_COLUMN}={batch_id}")
+        batch.write.mode("append").parquet(f"{table_path}/{BATCH_COLUMN}={batch_id}")
         if batch_id > 0 and batch_id % SNAPSHOT_EVERY == 0:
             current = read_latest(batch.sparkSession, table_path, key, upto=batch_id)
-            current.write.mode("overwrite").parquet(f"{_snapshots(table_path)}/{BATCH_COLUMN}={batch_id}")
+            current.write.mode("append").parquet(f"{_snapshots(table_path)}/{BATCH_COLUMN}={batch_id}")
 
     return write
 
@@ -124,25 +125,31 @@ def stream_json_triage_counts(spark: SparkSession, source: str, table_path: str,
 def stream_people_to_parquet(spark: SparkSession, source: str, output: str, checkpoint: str) -> DataFrame:
     """Convert arriving JSON lines to Parquet people `(age, name)`, each line once.
 
-    Every micro-batch writes its people and its set-aside lines into folders
-    named by the batch id, replaced whole if the batch is replayed.
+    Spark's Parquet file sink records every committed batch in the output's
+    metadata log, so a replayed batch is never counted twice. People and the
+    set-aside lines share the sink, told apart by the `kind` partition.
     """
     lines = file_stream(spark, source)
-    triaged = lines.select("*", json_triage("raw").alias("_t"))
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        objects = batch.filter(F.col("_t.status") == "object")
-        objects.select(F.col("_t.age").alias("age"), F.col("_t.name").alias("name")).write.mode("overwrite").parquet(
-            f"{output}/{BATCH_COLUMN}={batch_id}"
-        )
-        batch.filter(F.col("_t.status") != "object").select(*lines.columns, F.col("_t.status").alias("status")).write.mode(
-            "overwrite"
-        ).parquet(f"{output}-set-aside/{BATCH_COLUMN}={batch_id}")
-        batch.unpersist()
-
-    _run(triaged, "append", write, checkpoint)
-    return spark.read.parquet(output).select("age", "name")
+    t = json_triage("raw")
+    is_person = t.getField("status") == "object"
+    rows = lines.select(
+        F.when(is_person, F.lit("person")).otherwise(F.lit("set_aside")).alias("kind"),
+        F.when(is_person, t.getField("age")).alias("age"),
+        F.when(is_person, t.getField("name")).alias("name"),
+        *[F.when(~is_person, F.col(c)).alias(c) for c in lines.columns],
+        F.when(~is_person, t.getField("status")).alias("status"),
+    )
+    query = (
+        rows.writeStream.format("parquet")
+        .partitionBy("kind")
+        .option("path", output)
+        .option("checkpointLocation", checkpoint)
+        .outputMode("append")
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    return spark.read.parquet(output).filter(F.col("kind") == "person").select("age", "name")
 
 
 def stream_cells_latest(spark: SparkSession, source: str, table_path: str, checkpoint: str) -> DataFrame:
@@ -169,7 +176,7 @@ def stream_student_batches_once(spark: SparkSession, source: str, table_path: st
 
     def write(batch: DataFrame, batch_id: int) -> None:
         parsed = student_ops.parse_student_lines(batch).persist()
-        parsed.filter(~F.col("good")).select("batch_id", "line_no", "line").write.mode("overwrite").parquet(
+        parsed.filter(~F.col("good")).select("batch_id", "line_no", "line").write.mode("append").parquet(
             f"{quarantine}/{BATCH_COLUMN}={batch_id}"
         )
         good = parsed.filter("good").select("batch_id", "line_no", *student_ops.STUDENT_COLUMNS)
