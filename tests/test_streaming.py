@@ -112,3 +112,16 @@ def test_snapshots_bound_the_log_and_keep_results(spark, monkeypatch):
     got = jobs.stream_pair_sums(spark, source, out, checkpoint)
     assert rows_equal(got.select("key", "total", "n", "mean"), pairs.sum_count_mean(df))
     assert jobs._batch_ids(spark, out + "-snapshots")
+
+
+def test_replayed_batch_leaves_the_current_table_unchanged(spark):
+    # made-up update-log batches; batch 1 is written twice, as a replay would
+    out = _folders()[1]
+    b0 = spark.createDataFrame([("a", 1), ("b", 2)], "word string, cnt long")
+    b1 = spark.createDataFrame([("a", 5)], "word string, cnt long")
+    write = jobs._log_writer(out, ["word"])
+    write(b0, 0)
+    write(b1, 1)
+    write(b1, 1)
+    got = {r["word"]: r["cnt"] for r in jobs.read_latest(spark, out, ["word"]).collect()}
+    assert got == {"a": 5, "b": 2}
