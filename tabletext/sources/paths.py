@@ -18,12 +18,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def total_bytes(spark: SparkSession, path: str) -> int:
-    """Bytes stored under `path` (a file or a folder tree)."""
-    fs, p = _fs(spark, path)
-    return int(fs.getContentSummary(p).getLength())
-
-
 def child_folders(spark: SparkSession, path: str) -> list[str]:
     """Names of the folders directly under `path`; none if it does not exist."""
     fs, p = _fs(spark, path)
