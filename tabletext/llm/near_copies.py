@@ -9,10 +9,10 @@ become candidates, the likelihood of both sketches together estimates their
 similarity, and pairs that may reach the threshold are compared on full sets.
 
 Texts with equal sets are one node from the start. In a bucket every node is
-compared with the bucket's smallest; nodes that are still apart are then
-compared with their neighbours in changing random orders, which covers every
-pair of a small bucket, until a round links nothing new. So the work grows with
-the nodes of a bucket, not with their pairs.
+compared with the bucket's smallest. Of the nodes that are still apart, the
+sketches are compared within the bucket, and each node is then compared in full
+with those that look most like it, until a turn links nothing new. So the pairs
+that are written and compared in full grow with the nodes of a bucket only.
 
 Defined results: null and empty texts have no pairs and stay alone; a text of
 one word has that word as its only element; rows with equal ids are one document
@@ -22,10 +22,11 @@ and their texts are linked.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabletext.llm.components import connected_components
@@ -38,10 +39,13 @@ BANDS, BAND_SIZE = 25, 4
 REGISTERS = BANDS * BAND_SIZE
 #: Scale of the registers: neighbouring values differ by a tenth of a percent.
 BASE, RATE, TOP = 1.001, 20.0, 2**16 - 1
-#: Neighbours that a node is compared with in a bucket and round.
-NEIGHBOURS = 8
+#: Nodes of a bucket whose sketches one task compares, and those most like a node that it is compared with in full:
+#: so many in the first turn, twice as many in the second, and so on.
+PART, NEAREST = 2000, 5
 #: Estimates fall short of the true similarity by more than this once in 10,000 pairs.
 MARGIN = 0.15
+#: Share of equal registers below which nodes of a bucket are not compared in full.
+FLOOR = 0.65
 
 _SEEDS = np.random.default_rng(7).integers(1, 2**63, REGISTERS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -171,6 +175,38 @@ def _linked(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, percent: int)
     return stored(pairs.mapInArrow(same, schema), "linked-pairs")
 
 
+def _nearest(members: DataFrame, nodes: DataFrame, found: DataFrame, turn: int) -> DataFrame:
+    """Pairs (`a`, `b`) of nodes that share a bucket but no component yet, each node with those most like it.
+
+    Buckets of two nodes are left out, as their only pair was compared before.
+    """
+
+    def nearest(group: pa.Table) -> pa.Table:
+        registers = np.frombuffer(b"".join(group["registers"].to_pylist()), np.uint16).reshape(-1, REGISTERS)
+        label = group["label"].combine_chunks().dictionary_encode().indices.to_numpy()
+        minor = np.flatnonzero(label != np.bincount(label).argmax())
+        mine, other = [], []
+        for some in np.array_split(minor, len(minor) // 32 + 1):
+            equal = (registers[some, None] == registers[None]).sum(axis=2)
+            equal[label[some, None] == label[None]] = -1
+            best = np.argsort(-equal, axis=1, kind="stable")[:, : NEAREST * turn]
+            near = np.take_along_axis(equal, best, axis=1) >= REGISTERS * FLOOR
+            mine.append(np.repeat(some, near.sum(axis=1)))
+            other.append(best[near])
+        node = group["node"]
+        return pa.table({"a": node.take(pa.array(np.concatenate(mine))), "b": node.take(pa.array(np.concatenate(other)))})
+
+    labelled = members.filter("size > 2").join(found, "node", "left").withColumn("label", F.coalesce("component", "node"))
+    parts = labelled.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high")).filter("low != high")
+    # Large buckets are dealt into random parts, anew in each bucket and turn.
+    part = F.pmod(F.xxhash64("node", "bucket", F.lit(turn)), F.ceil(F.col("size") / PART))
+    apart = labelled.join(parts.select("bucket"), "bucket", "left_semi").withColumn("part", part)
+    apart = apart.join(nodes.select("node", "registers"), "node").select("bucket", "part", "node", "label", "registers")
+    id_type = members.schema["node"].dataType.simpleString()
+    pairs = apart.groupBy("bucket", "part").applyInArrow(nearest, f"a {id_type}, b {id_type}")
+    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
 def near_copies(docs: DataFrame, percent: int = 80) -> DataFrame:
     """`doc_id`, `n_shingles` and `component_id` (smallest id that links lead to) of every document."""
     base = stored(sketched(docs), "sketches")
@@ -188,30 +224,15 @@ def near_copies(docs: DataFrame, percent: int = 80) -> DataFrame:
     texts = stored(texts, "suspect-texts")
 
     pairs = members.filter("node != first").select(F.col("first").alias("a"), F.col("node").alias("b")).distinct()
-    links = _linked(pairs, nodes, texts, percent)
-    # Rows with one id but different sets are one document.
+    compared = stored(pairs, "compared-pairs")
+    links = _linked(compared, nodes, texts, percent)
     found = connected_components(links)
-    turn = 0
-    while True:
-        turn += 1
-        labelled = members.join(found, "node", "left").withColumn("label", F.coalesce("component", "node"))
-        parts = labelled.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high")).filter("low != high")
-        # Large buckets are dealt into random parts, anew in each bucket and round.
-        deal = F.xxhash64("node", "bucket", F.lit(turn))
-        part = F.pmod(deal, F.ceil(F.col("size") / 1000))
-        order = Window.partitionBy("bucket", part).orderBy(deal)
-        near = [F.lag(F.struct("node", "label"), i).over(order) for i in range(1, NEIGHBOURS + 1)]
-        pairs = (
-            labelled.join(parts.select("bucket"), "bucket", "left_semi")
-            .select("node", "label", F.array(*near).alias("near"))
-            .select("node", "label", F.explode(F.filter("near", lambda x: x["label"] != F.col("label"))).alias("other"))
-            .select(F.least("node", "other.node").alias("a"), F.greatest("node", "other.node").alias("b"))
-            .distinct()
-        )
+    for turn in count(1):
+        pairs = stored(_nearest(members, nodes, found, turn).join(compared, ["a", "b"], "left_anti"), "compared-pairs")
         new = _linked(pairs, nodes, texts, percent)
         if new.isEmpty():
             break
-        links = links.union(new)
+        compared, links = compared.union(pairs), links.union(new)
         found = connected_components(links)
     label = F.coalesce("component", "node", "doc_id")
     return base.select("doc_id", "n_shingles", "print").join(sets, "print", "left").join(found, "node", "left").select(

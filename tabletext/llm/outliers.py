@@ -32,21 +32,17 @@ CORE, ROUNDS = 0.75, 3
 FEATURES = {"length": 0.3, "word_length": 0.1, "symbols": 0.25, "repetition": 0.1}
 
 
-def _repeat_words(hashes: Column) -> Column:
-    """Words covered by windows whose hash occurs twice or more."""
-    ordered = F.sort_array(F.transform(hashes, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
+def _covered(ordered: str) -> Column:
+    """Words covered by the windows that occur twice or more; `ordered` names a column of sorted (hash, place)."""
 
     def twice(x: Column, at: Column) -> Column:
         near = [F.coalesce(F.get(ordered, at + d)["h"] == x["h"], F.lit(False)) for d in (-1, 1)]
         return near[0] | near[1]
 
-    hits = F.sort_array(F.transform(F.filter(ordered, twice), lambda x: x["i"]))
     return F.aggregate(
-        hits,
+        F.sort_array(F.transform(F.filter(ordered, twice), lambda x: x["i"])),
         F.struct(F.lit(0).alias("end"), F.lit(0).alias("n")),
-        lambda a, i: F.struct(
-            (i + WINDOW).alias("end"), (a["n"] + i + WINDOW - F.greatest(i, a["end"])).alias("n")
-        ),
+        lambda a, i: F.struct((i + WINDOW).alias("end"), (a["n"] + i + WINDOW - F.greatest(i, a["end"])).alias("n")),
         lambda a: a["n"],
     )
 
@@ -63,10 +59,12 @@ def text_statistics(docs: DataFrame) -> DataFrame:
         F.regexp_count(text, F.lit("[#*$%&|<>]")).cast("long").alias("n_symbols"),
         lines.alias("lines"),
     )
+    df = df.withColumn("hashes", F.transform("words", lambda w: F.xxhash64(w)))
     windows = F.when(
         F.size("words") >= WINDOW,
         F.transform(
-            F.sequence(F.lit(1), F.size("words") - (WINDOW - 1)), lambda i: F.xxhash64(F.slice("words", i, WINDOW))
+            F.sequence(F.lit(0), F.size("words") - WINDOW),
+            lambda i: F.xxhash64(*[F.get("hashes", i + k) for k in range(WINDOW)]),
         ),
     ).otherwise(F.array().cast("array<bigint>"))
     df = df.select(
@@ -80,9 +78,10 @@ def text_statistics(docs: DataFrame) -> DataFrame:
         windows.alias("windows"),
     )
     repeated = F.size(F.array_distinct("windows")) < F.size("windows")
-    return df.withColumn(
-        "n_repeat_words", F.when(repeated, _repeat_words(F.col("windows"))).otherwise(0).cast("long")
-    ).drop("windows")
+    # A column of its own, so that it is sorted once for each text and not once for each window.
+    places = F.sort_array(F.transform("windows", lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
+    df = df.withColumn("ordered", F.when(repeated, places)).drop("windows")
+    return df.withColumn("n_repeat_words", F.coalesce(_covered("ordered"), F.lit(0)).cast("long")).drop("ordered")
 
 
 def _features(stats: DataFrame) -> DataFrame:
