@@ -3,9 +3,9 @@
 Rules decide the pages they fit. The pages they allow or block are the seeds for
 the other pages: trust flows from allowed pages along links, distrust flows
 against the links to the hosts that link to blocked pages. Both are personalised
-PageRanks over hosts. A page without a rule is blocked if at least half of what
-reaches its host against the links comes from blocked pages, and more of it than
-of the trust that reaches the host.
+PageRanks over hosts. A page without a rule is blocked if blocked pages account
+for at least `DOUBT` of what reaches its host against the links, and for more
+than allowed pages do of what reaches it along the links.
 
 Edges join hosts whose pages link to each other by an absolute address, and a
 host with its parent domain (www.a.com and a.com) if both have pages.
@@ -30,6 +30,7 @@ RULES = [
     ("org", "/fr/", "allow"),
 ]
 DAMPING = 0.85
+DOUBT = 0.4
 ROUNDS = 8
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -118,7 +119,7 @@ def judge_pages(pages: DataFrame, rules: list[tuple[str, str, str]] = RULES) ->
     out = back.groupBy("src").agg(F.sum("weight").alias("total"))
     back = stored(back.join(out, "src").select("src", "dst", (F.col("weight") / F.col("total")).alias("weight")), "back-edges")
     doubted = spread(hosts, back, ["pages", "distrust"]).select("host", F.expr("distrust / pages").alias("doubted"))
-    bad = stored(trusted.join(doubted, "host").filter("doubted >= 0.5 and doubted > trusted").select("host", F.lit("block").alias("host_verdict")), "blocked-hosts")
+    bad = stored(trusted.join(doubted, "host").filter(f"doubted >= {DOUBT} and doubted > trusted").select("host", F.lit("block").alias("host_verdict")), "blocked-hosts")
     return judged.drop("html").join(bad, "host", "left").select(
         "page_id", "host", "path", "found.rule", F.coalesce("found.verdict", "host_verdict", F.lit("allow")).alias("verdict")
     )
