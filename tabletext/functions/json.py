@@ -17,7 +17,6 @@ parser: one small helper per batch, no rows through the driver.
 
 from __future__ import annotations
 
-import decimal
 import json
 import re
 import sys
@@ -43,9 +42,20 @@ TRIAGE_TYPE = StructType(
     ]
 )
 
-_INT64_MIN = -(2**63)
-_INT64_MAX = 2**63 - 1
 _SURROGATE = re.compile("[\ud800-\udfff]")
+_TOKEN = re.compile(
+    r"""[ \t\n\r]*(?:("(?:[^"\\\x00-\x1f]|\\(?:["\\/bfnrt]|u[0-9a-fA-F]{4}))*")"""
+    r"""|(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)|(true|false|null)|([\[\]{},:]))"""
+)
+
+
+class Number:
+    """A JSON number as written, so that no line is too long or too large to check."""
+
+    __slots__ = ("text",)
+
+    def __init__(self, text: str):
+        self.text = text
 
 
 def _reject_constant(token: str):
@@ -53,21 +63,67 @@ def _reject_constant(token: str):
 
 
 def _decoder() -> json.JSONDecoder:
-    """A strict decoder: exact decimals, no NaN or Infinity."""
-    return json.JSONDecoder(parse_float=decimal.Decimal, parse_constant=_reject_constant)
+    """A strict decoder: numbers as written, no NaN or Infinity."""
+    return json.JSONDecoder(parse_float=Number, parse_int=Number, parse_constant=_reject_constant)
+
+
+def _decode_nested(raw: str, decoder: json.JSONDecoder) -> dict | list:
+    """Decode a line that nests too deeply for the decoder, with a stack of open brackets.
+
+    Only the outermost level is kept; what it contains is left out.
+    """
+    open_ends: list[str] = []
+    top, key, expected, at = None, None, "value", 0
+    while token := _TOKEN.match(raw, at):
+        at = token.end()
+        text, mark = token[0].strip(), token[4]
+        if mark and mark in "]}":
+            if not open_ends or open_ends[-1] != mark or expected not in ("comma", f"item or {mark}"):
+                raise ValueError("misplaced bracket")
+            open_ends.pop()
+            expected = "comma"
+        elif mark == "," and expected == "comma" and open_ends:
+            expected = "key" if open_ends[-1] == "}" else "value"
+        elif mark == ":" and expected == "colon":
+            expected = "value"
+        elif token[1] and expected in ("key", "item or }"):
+            key = decoder.decode(text) if len(open_ends) == 1 else None
+            expected = "colon"
+        elif mark != "," and mark != ":" and expected in ("value", "item or ]"):
+            if len(open_ends) == 1 and open_ends[0] == "}":
+                top[key] = None if mark else decoder.decode(text)
+            if mark:
+                top = ({} if mark == "{" else []) if top is None else top
+                open_ends.append("}" if mark == "{" else "]")
+                expected = f"item or {open_ends[-1]}"
+            else:
+                expected = "comma"
+        else:
+            raise ValueError("misplaced token")
+    if top is None or open_ends or raw[at:].strip(" \t\n\r"):
+        raise ValueError("not one JSON value")
+    return top
 
 
 def _integral_64(value) -> int | None:
-    if isinstance(value, bool):
+    """The number as a 64-bit integer if it is one, from its digits and exponent alone."""
+    if not isinstance(value, Number):
         return None
-    if isinstance(value, int):
-        return value if _INT64_MIN <= value <= _INT64_MAX else None
-    if isinstance(value, decimal.Decimal):
-        if not value.is_finite() or value != value.to_integral_value():
-            return None
-        whole = int(value)
-        return whole if _INT64_MIN <= whole <= _INT64_MAX else None
-    return None
+    mantissa, _, exponent = value.text.lower().partition("e")
+    whole, _, fraction = mantissa.lstrip("-").partition(".")
+    digits = (whole + fraction).lstrip("0")
+    if not digits:
+        return 0
+    power = exponent.lstrip("+-").lstrip("0") or "0"
+    if len(power) > 15:
+        return None
+    shift = (-int(power) if exponent.startswith("-") else int(power)) - len(fraction)
+    kept = digits.rstrip("0")
+    shift += len(digits) - len(kept)
+    if shift < 0 or len(kept) + shift > 19:
+        return None
+    number = int(kept) * 10**shift * (-1 if value.text.startswith("-") else 1)
+    return number if -(2**63) <= number < 2**63 else None
 
 
 def _text(value) -> str | None:
@@ -83,9 +139,13 @@ def triage_line(raw: str | None, decoder: json.JSONDecoder | None = None) -> tup
     """Class one line; returns (status, n_keys, name, age, ts)."""
     if raw is None:
         return ("failed", *_NOT_OBJECT)
+    decoder = decoder or _decoder()
     try:
-        value = (decoder or _decoder()).decode(raw)
-    except (ValueError, RecursionError):
+        try:
+            value = decoder.decode(raw)
+        except RecursionError:
+            value = _decode_nested(raw, decoder)
+    except ValueError:
         return ("failed", *_NOT_OBJECT)
     if isinstance(value, dict):
         return ("object", len(value), _text(value.get("name")), _integral_64(value.get("age")), _text(value.get("ts")))
@@ -104,6 +164,10 @@ def _triage_batch(raw: pd.Series) -> pd.DataFrame:
     return out
 
 
+# Not deterministic for the planner, which then never repeats the check in a filter.
+_triage_batch = _triage_batch.asNondeterministic()
+
+
 def json_triage(raw: Column | str) -> Column:
     """Struct column `(status, n_keys, name, age, ts)` for a raw JSON line."""
     return _triage_batch(F.col(raw) if isinstance(raw, str) else raw)

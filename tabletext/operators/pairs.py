@@ -53,18 +53,24 @@ def sum_count_mean(pairs: DataFrame, key_col: str = "key", value_col: str = "val
 def group_values(pairs: DataFrame, key_col: str = "key", value_col: str = "value") -> DataFrame:
     """`(key, vals)`: every value of each key, repeats kept, ascending.
 
-    The list of a key is one row, so the hottest key's list must fit in one
-    task's memory; partial lists are built map-side before the shuffle.
+    Equal values of a key are counted first, so that a hot key sends each
+    value once; its list is one row, which must fit in one task's memory.
     """
-    return pairs.groupBy(F.col(key_col).alias("key")).agg(
-        F.sort_array(F.collect_list(F.col(value_col))).alias("vals")
-    )
+    value = F.col(value_col)
+    counted = pairs.groupBy(F.col(key_col).alias("key"), value.alias("_v")).agg(F.count("*").alias("_n"))
+    return counted.groupBy("key").agg(_repeated("_v").alias("vals"))
+
+
+def _repeated(value: str) -> Column:
+    """Non-null values, ascending, each as often as the column `_n` says."""
+    values = F.sort_array(F.collect_list(F.when(F.col(value).isNotNull(), F.struct(value, "_n"))))
+    return F.flatten(F.transform(values, lambda x: F.array_repeat(x[value], x["_n"].cast("int"))))
 
 
 def cogroup(left: DataFrame, right: DataFrame, left_value: str = "value", right_value: str = "tag", key_col: str = "key") -> DataFrame:
     """`(key, vals, tags)`: both sides' values for every key on either side.
 
-    One shuffle: the sides are tagged, unioned and grouped once. Values are
+    The sides are tagged and unioned, equal rows counted, and the rest grouped. Values are
     sorted ascending; right values are kept with nulls first. A side without
     the key gives an empty list.
     """
@@ -73,9 +79,10 @@ def cogroup(left: DataFrame, right: DataFrame, left_value: str = "value", right_
     boxed = f"struct<v:{rt}>"
     lhs = left.select(F.col(key_col).alias("key"), F.col(left_value).alias("_l"), F.lit(None).cast(boxed).alias("_r"))
     rhs = right.select(F.col(key_col).alias("key"), F.lit(None).cast(lt).alias("_l"), F.struct(F.col(right_value).alias("v")).alias("_r"))
-    return lhs.unionByName(rhs).groupBy("key").agg(
-        F.sort_array(F.collect_list("_l")).alias("vals"),
-        F.transform(F.sort_array(F.collect_list("_r")), lambda s: s["v"]).alias(right_value + "s"),
+    counted = lhs.unionByName(rhs).groupBy("key", "_l", "_r").agg(F.count("*").alias("_n"))
+    return counted.groupBy("key").agg(
+        _repeated("_l").alias("vals"),
+        F.transform(_repeated("_r"), lambda s: s["v"]).alias(right_value + "s"),
     )
 
 

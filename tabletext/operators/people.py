@@ -30,12 +30,6 @@ def people_from_json(json_lines: DataFrame, raw_col: str = "raw") -> DataFrame:
     return triage(json_lines, raw_col, keep=[]).filter(F.col("status") == "object").select("name", "age")
 
 
-def non_object_lines(json_lines: DataFrame, raw_col: str = "raw") -> DataFrame:
-    """The lines set aside by the people conversions, with their status."""
-    keep = list(json_lines.columns)
-    return triage(json_lines, raw_col, keep=keep).filter(F.col("status") != "object").select(*keep, "status")
-
-
 def quality_by_file(json_lines: DataFrame) -> DataFrame:
     """`(file_path, n_rows, n_object, n_other, n_failed, n_repeats)` per file."""
     triaged = triage(json_lines, keep=["file_path", "line_no", "raw", "arrived_at"])

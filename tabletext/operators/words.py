@@ -144,3 +144,11 @@ def dedup_rows(df: DataFrame) -> DataFrame:
 def format_pairs(df: DataFrame, key_col: str, value_col: str) -> DataFrame:
     """`(value)`: each row rendered as `(key,value)`, nothing escaped."""
     return df.select(F.format_string("(%s,%s)", F.col(key_col), F.col(value_col)).alias("value"))
+
+
+def parse_pairs(lines: DataFrame, line_col: str = "line") -> DataFrame:
+    """`(line, word, cnt)` from `(word,count)` lines; `cnt` is null where a line has another form."""
+    form = r"(?s)\A\((.*),([0-9]+)\)\z"
+    good = F.col(line_col).rlike(form)
+    parts = [F.when(good, F.regexp_extract(line_col, form, i)) for i in (1, 2)]
+    return lines.select(F.col(line_col).alias("line"), parts[0].alias("word"), parts[1].try_cast("bigint").alias("cnt"))

@@ -30,6 +30,15 @@ def _people(spark: SparkSession, base_dir: str) -> DataFrame:
     return people.people_from_json(_json(spark, base_dir))
 
 
+def _checked(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
+    """People and set-aside lines, from one check of each line whose result is stored."""
+    lines = _json(spark, base_dir)
+    path = new_output_path(spark, "json_checked")
+    write_parquet(people.triage(lines.select(F.struct("*").alias("source")), "source.raw", keep=["source"]), path)
+    checked, is_object = read_parquet(spark, path), F.col("status") == "object"
+    return checked.filter(is_object).select("name", "age"), checked.filter(~is_object).select("source.*", "status")
+
+
 # DuckDB statement of the triage: its JSON check also accepts trailing commas
 # and NaN, which are rejected here after blanking string literals; duplicate
 # keys are read from `json_each`, last one winning.
@@ -92,11 +101,11 @@ def people_json_to_row_text(spark: SparkSession, base_dir: str, output_path: str
     Values are not escaped, so a name holding a line break spans two saved
     lines; the returned rows are the rendered lines themselves.
     """
-    src = _json(spark, base_dir)
+    found, set_aside = _checked(spark, base_dir)
     path = output_path or new_output_path(spark, "people_row_text")
-    lines = people.row_text(people.people_from_json(src))
+    lines = people.row_text(found)
     write_text(lines, path)
-    write_parquet(people.non_object_lines(src), path + "-set-aside")
+    write_parquet(set_aside, path + "-set-aside")
     return lines
 
 
@@ -124,10 +133,10 @@ SELECT {_DUCK_CSV_FIELD.format(v='name')} || ',' || coalesce(age::VARCHAR, '') A
 
 def people_json_to_parquet(spark: SparkSession, base_dir: str, output_path: str | None = None) -> DataFrame:
     """People written as a Parquet data set (age, name) and read back."""
-    src = _json(spark, base_dir)
+    found, set_aside = _checked(spark, base_dir)
     path = output_path or new_output_path(spark, "people_parquet")
-    write_parquet(people.people_from_json(src).select("age", "name"), path)
-    write_parquet(people.non_object_lines(src), path + "-set-aside")
+    write_parquet(found.select("age", "name"), path)
+    write_parquet(set_aside, path + "-set-aside")
     return read_parquet(spark, path)
 
 

@@ -12,10 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabletext.functions.text import space_tokens
 from tabletext.operators import approx, words
 from tabletext.operators.ordering import number_rows
 from tabletext.session import new_output_path, read_table
-from tabletext.sources.files import read_parquet, write_parquet, write_text
+from tabletext.sources.files import read_parquet, read_text_lines, write_parquet, write_text
 
 
 def _lines(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -53,6 +54,30 @@ def word_count_to_text(spark: SparkSession, base_dir: str, output_path: str | No
     return counts
 
 
+def word_count_reload(spark: SparkSession, base_dir: str, output_path: str | None = None) -> DataFrame:
+    """Word counts saved as `(word,count)` text lines and read back as a table.
+
+    Lines of another form, such as parts of a word that holds a line feed, are
+    saved in a folder of their own beside the text.
+    """
+    path = output_path or new_output_path(spark, "word_counts_text")
+    write_text(words.format_pairs(words.word_count(_lines(spark, base_dir)), "word", "cnt"), path)
+    lines = read_text_lines(spark, path, line_sep="\n")
+    parsed = words.parse_pairs(lines)
+    write_parquet(parsed.filter("cnt is null").select("line"), path + "-set-aside")
+    return parsed.filter("cnt is not null").select("word", "cnt")
+
+
+def word_count_by_language(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Occurrences of every word of the documents in each language."""
+    docs = read_table(spark, base_dir, "documents").filter("text is not null and text != ''")
+    # A break at the end starts no further line.
+    text = F.regexp_replace("text", r"(\r\n|\r|\n)\z", "")
+    lines = docs.select("lang", F.explode(F.split(text, r"\r\n|\r|\n", -1)).alias("line"))
+    tokens = lines.select("lang", F.explode(space_tokens("line")).alias("word"))
+    return tokens.groupBy("lang", "word").agg(F.count("*").alias("cnt"))
+
+
 def char_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every code point of every line, paired with 1."""
     return words.char_pairs(_lines(spark, base_dir))

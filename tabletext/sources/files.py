@@ -7,21 +7,11 @@ the caller has one, so no inference pass reads the data twice.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabletext.sources import paths
 
-# A CSV record: fields separated by commas, each either quoted (with inner
-# quotes doubled, line breaks allowed) or unquoted, then a line feed or the
-# end of the file; at least one character long.
-_CSV_FIELD = r'(?:"(?:[^"]++|"")*+"|[^,"\n]*+)'
-_CSV_RECORD = r"(?s)(?=.)" + _CSV_FIELD + r"(?:," + _CSV_FIELD + r")*+(?:\n|\z)"
-
-# Bounds the size of each written file, so a read-back of whole files holds a
-# bounded amount of text per row.
-MAX_RECORDS_PER_FILE = 1_000_000
-
 
 def read_text_lines(spark: SparkSession, path: str, line_sep: str | None = None) -> DataFrame:
     """`(line)`: one row per line of the files under `path`."""
@@ -65,37 +55,34 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
     writer.parquet(path)
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """Headerless RFC 4180 CSV to a new folder.
+def csv_record(columns: list[str]) -> Column:
+    """One headerless RFC 4180 record: nulls are empty, empty strings `""`.
 
-    Nulls are empty fields, empty strings are written `""`, a field holding a
-    comma, quote or line break is quoted with inner quotes doubled, and no
-    value is trimmed.
+    A field with a comma, quote or line break is quoted, with inner quotes
+    doubled; no other value is quoted, and none is trimmed.
     """
-    _refuse_existing(df.sparkSession, path)
-    (
-        df.write.mode("errorifexists")
-        .option("header", "false")
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("nullValue", None)
-        .option("emptyValue", '""')
-        .option("ignoreLeadingWhiteSpace", "false")
-        .option("ignoreTrailingWhiteSpace", "false")
-        .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
-        .csv(path)
-    )
-
-
-def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
-    """`(line)`: the raw records of a CSV folder, without their line feed.
-
-    A quoted field may hold a line break, so plain line splitting would cut a
-    record in two. Each file is read whole (files are bounded by
-    `MAX_RECORDS_PER_FILE`) and cut into records by the CSV grammar.
+
+    def field(name: str) -> Column:
+        value = F.col(name).cast("string")
+        quoted = F.concat(F.lit('"'), F.replace(value, F.lit('"'), F.lit('""')), F.lit('"'))
+        return F.when(value.isNull(), "").when((value == "") | value.rlike('[,"\\r\\n]'), quoted).otherwise(value)
+
+    return F.concat_ws(",", *[field(c) for c in columns])
+
+
+def write_csv(df: DataFrame, path: str) -> None:
+    """Headerless CSV records of all columns to a new folder."""
+    write_text(df.select(csv_record(df.columns).alias("line")), path)
+
+
+def read_csv_lines(spark: SparkSession, path: str, n_fields: int = 2) -> DataFrame:
+    """`(line)`: the records of a CSV folder written by `write_csv`.
+
+    A quoted field may hold line breaks, so the CSV reader finds the records,
+    reading each file as a stream.
     """
-    files = spark.read.text(path, wholetext=True)
-    records = F.regexp_extract_all(F.col("value"), F.lit(_CSV_RECORD), 0)
-    return files.select(F.explode(records).alias("record")).select(
-        F.regexp_replace(F.col("record"), r"\n\z", "").alias("line")
-    )
+    names = [f"field_{i}" for i in range(n_fields)]
+    reader = spark.read.schema(", ".join(f"{n} string" for n in names)).option("multiLine", True).option("escape", '"')
+    # A null value that is no text keeps empty fields (null) apart from quoted empty ones.
+    records = reader.option("lineSep", "\n").option("nullValue", "\uffff").csv(path)
+    return records.select(csv_record(names).alias("line"))

@@ -24,3 +24,8 @@ def child_folders(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(p):
         return []
     return [st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory()]
+
+
+def finished_folders(spark: SparkSession, path: str) -> list[str]:
+    """Those folders under `path` whose write ran to its end."""
+    return [n for n in child_folders(spark, path) if exists(spark, f"{path}/{n}/_SUCCESS")]

@@ -19,7 +19,7 @@ sessions from `build_session`).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabletext.functions.json import json_triage
@@ -57,9 +57,9 @@ def _log_writer(table_path: str, key: list[str]):
 
 
 def _batch_ids(spark: SparkSession, folder: str) -> list[int]:
-    """Batch ids of the `stream_batch=<id>` folders directly under `folder`."""
+    """Batch ids of the finished `stream_batch=<id>` folders directly under `folder`."""
     prefix = BATCH_COLUMN + "="
-    return [int(n[len(prefix):]) for n in paths.child_folders(spark, folder) if n.startswith(prefix)]
+    return [int(n[len(prefix):]) for n in paths.finished_folders(spark, folder) if n.startswith(prefix)]
 
 
 def _run(stream: DataFrame, mode: str, sink, checkpoint: str) -> None:
@@ -126,30 +126,29 @@ def stream_people_to_parquet(spark: SparkSession, source: str, output: str, chec
     """Convert arriving JSON lines to Parquet people `(age, name)`, each line once.
 
     Spark's Parquet file sink records every committed batch in the output's
-    metadata log, so a replayed batch is never counted twice. People and the
-    set-aside lines share the sink, told apart by the `kind` partition.
+    metadata log, so a replayed batch is never counted twice. Lines that are no
+    objects go to a folder of their own, `<output>-set-aside`, in the same way.
     """
-    lines = file_stream(spark, source)
-    t = json_triage("raw")
-    is_person = t.getField("status") == "object"
-    rows = lines.select(
-        F.when(is_person, F.lit("person")).otherwise(F.lit("set_aside")).alias("kind"),
-        F.when(is_person, t.getField("age")).alias("age"),
-        F.when(is_person, t.getField("name")).alias("name"),
-        *[F.when(~is_person, F.col(c)).alias(c) for c in lines.columns],
-        F.when(~is_person, t.getField("status")).alias("status"),
-    )
-    query = (
-        rows.writeStream.format("parquet")
-        .partitionBy("kind")
-        .option("path", output)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    return spark.read.parquet(output).filter(F.col("kind") == "person").select("age", "name")
+
+    def convert(kept: Column, columns: list[str], folder: str, progress: str) -> None:
+        lines = file_stream(spark, source)
+        checked = lines.select(F.struct("*").alias("source"), json_triage("raw").alias("found"))
+        query = (
+            checked.filter(kept)
+            .select(*columns)
+            .writeStream.format("parquet")
+            .option("path", folder)
+            .option("checkpointLocation", progress)
+            .outputMode("append")
+            .trigger(availableNow=True)
+            .start()
+        )
+        query.awaitTermination()
+
+    is_object = F.col("found.status") == "object"
+    convert(is_object, ["found.age", "found.name"], output, checkpoint)
+    convert(~is_object, ["source.*", "found.status"], output + "-set-aside", checkpoint + "-set-aside")
+    return spark.read.parquet(output)
 
 
 def stream_cells_latest(spark: SparkSession, source: str, table_path: str, checkpoint: str) -> DataFrame:
