@@ -7,6 +7,10 @@ string, to the bucket that the minimiser names. There, all windows are sorted
 and equal ones counted, which finds the smallest document id for each. Words in
 windows that start in an earlier document are then cut from the texts.
 
+A passage that very many documents share would fill a bucket beyond what a task
+can hold. All buckets are weighed first, and the windows of overfull ones are
+grouped by Spark, one by one and reduced before the shuffle.
+
 Defined results: null texts have no words; document ids are whole numbers, rows
 with a null id are neither compared nor cut; rows with equal ids are one
 document, from which repeats within it are never cut; ties can't occur.
@@ -21,8 +25,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabletext.llm.frames import stored
 from tabletext.llm.words import (
     BLANK_SEPARATED,
+    Words,
     blocks,
     joined_words,
     mixed,
@@ -39,13 +45,14 @@ MINIMISER = 3
 #: Text in a bucket, and packed text that a task gathers before it sends it on.
 BUCKET_BYTES = 1 << 24
 SEND_BYTES = 1 << 25
+#: Packed text beyond which a bucket is overfull.
+FULL_BYTES = 1 << 26
 
 _RUNS = pa.schema([("doc_id", pa.int64()), ("start", pa.int32()), ("words", pa.large_string())])
 
 
-def packed_runs(texts: pa.Array, ids: pa.Array) -> tuple[np.ndarray, pa.RecordBatch]:
-    """Runs of neighbouring windows with one minimiser: its hash, and document, first word and words of each run."""
-    words = split_words(texts, BLANK_SEPARATED)
+def minimised_runs(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Runs of neighbouring windows with one minimiser: its hash, the first word and the number of windows."""
     windows = run_starts(words, WINDOW)
     orders = run_hashes(word_hashes(words), MINIMISER)
     least, at = orders[windows], windows.copy()
@@ -57,21 +64,25 @@ def packed_runs(texts: pa.Array, ids: pa.Array) -> tuple[np.ndarray, pa.RecordBa
     first = np.ones(len(windows), bool)
     first[1:] = (at[1:] != at[:-1]) | (row[1:] != row[:-1])
     begin = np.flatnonzero(first)
-    count = np.diff(np.append(begin, len(windows)))
-    starts = windows[begin]
-    return least[begin], pa.RecordBatch.from_arrays(
+    return least[begin], windows[begin], np.diff(np.append(begin, len(windows)))
+
+
+def packed_runs(words: Words, ids: pa.Array, starts: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+    """Document, first word and words of each run."""
+    row = words.row_of[starts]
+    return pa.RecordBatch.from_arrays(
         [
-            ids.cast(pa.int64()).take(pa.array(row[begin])),
-            pa.array(starts - words.rows[row[begin]], pa.int32()),
-            joined_words(words, starts, count + WINDOW - 1),
+            ids.cast(pa.int64()).take(pa.array(row)),
+            pa.array(starts - words.rows[row], pa.int32()),
+            joined_words(words, starts, counts + WINDOW - 1),
         ],
         schema=_RUNS,
     )
 
 
-def _sent(parts: list[tuple[np.ndarray, pa.RecordBatch]], buckets: int) -> pa.RecordBatch:
+def _sent(parts: list[tuple[np.ndarray, pa.RecordBatch]]) -> pa.RecordBatch:
     """One row for each bucket with its runs as a compressed Arrow stream."""
-    bucket = np.concatenate([least % np.uint64(buckets) for least, _ in parts]).astype(np.int64)
+    bucket = np.concatenate([b for b, _ in parts])
     order = np.argsort(bucket, kind="stable")
     runs = pa.Table.from_batches([b for _, b in parts]).combine_chunks().take(pa.array(order)).combine_chunks()
     bounds = np.flatnonzero(np.diff(bucket[order], prepend=-1, append=-1))
@@ -114,32 +125,84 @@ def repeated_windows(bucket: Iterator[pa.RecordBatch]) -> pa.Table:
     return pa.table({"doc_id": doc[opens], "first": start[opens].astype(np.int32), "last": start[closes].astype(np.int32)})
 
 
-def repeated_spans(docs: DataFrame) -> DataFrame:
+def overfull_buckets(docs: DataFrame, buckets: int, full_bytes: int) -> np.ndarray:
+    """The buckets that more than `full_bytes` of packed text would go to, in order.
+
+    There are at most as many as `full_bytes` goes into all packed text, a few
+    megabytes of numbers for 100 TB.
+    """
+
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks(batches, "text"):
+            words = split_words(block.column("text"), BLANK_SEPARATED)
+            least, starts, counts = minimised_runs(words)
+            bucket, of = np.unique(_bucket(least, buckets), return_inverse=True)
+            size = np.bincount(of, words.ends[starts + counts + WINDOW - 2] - words.starts[starts], len(bucket))
+            yield pa.RecordBatch.from_arrays([pa.array(bucket), pa.array(size.astype(np.int64))], ["bucket", "size"])
+
+    sizes = docs.select("text").mapInArrow(weigh, "bucket bigint, size bigint").groupBy("bucket").agg(F.sum("size").alias("size"))
+    return np.sort(sizes.filter(F.col("size") > full_bytes).select("bucket").toArrow()["bucket"].to_numpy())
+
+
+def _bucket(least: np.ndarray, buckets: int) -> np.ndarray:
+    return (least % np.uint64(buckets)).astype(np.int64)
+
+
+def _repeated_one_by_one(docs: DataFrame, buckets: int, overfull: np.ndarray) -> DataFrame:
+    """The spans that `repeated_windows` finds, one for each window, in the overfull buckets."""
+    shared = docs.sparkSession.sparkContext.broadcast(overfull)
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks(batches, "text"):
+            words = split_words(block.column("text"), BLANK_SEPARATED)
+            least, starts, counts = minimised_runs(words)
+            inside = np.isin(_bucket(least, buckets), shared.value)
+            at = positions(starts[inside], counts[inside])
+            row, hashes = words.row_of[at], word_hashes(words)
+            keys = [pa.array(run_hashes(h, WINDOW)[at].view(np.int64)) for h in (hashes, mixed(hashes))]
+            ids = block.column("doc_id").cast(pa.int64()).take(pa.array(row))
+            yield pa.RecordBatch.from_arrays([*keys, ids, pa.array(at - words.rows[row], pa.int32())], ["key", "check", "doc_id", "start"])
+
+    windows = stored(docs.mapInArrow(cut, "key bigint, check bigint, doc_id bigint, start int"), "crowded-windows")
+    smallest = windows.groupBy("key", "check").agg(F.min("doc_id").alias("smallest"), F.max("doc_id").alias("largest"))
+    late = windows.join(smallest.filter("smallest < largest"), ["key", "check"]).filter("doc_id > smallest")
+    return late.select("doc_id", F.col("start").alias("first"), F.col("start").alias("last"))
+
+
+def repeated_spans(docs: DataFrame, full_bytes: int = FULL_BYTES) -> DataFrame:
     """(`doc_id`, `spans`) of the documents that hold windows of earlier ones; spans of window starts."""
     docs = docs.select("doc_id", "text").filter("doc_id is not null")
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = 1 + 3 * size // BUCKET_BYTES  # a run repeats the words it shares with the next
+    overfull = overfull_buckets(docs, buckets, full_bytes)
+    shared = docs.sparkSession.sparkContext.broadcast(overfull)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts, held = [], 0
         for block in blocks(batches, "text"):
-            parts.append(packed_runs(block.column("text"), block.column("doc_id")))
+            words = split_words(block.column("text"), BLANK_SEPARATED)
+            least, starts, counts = minimised_runs(words)
+            bucket = _bucket(least, buckets)
+            fits = ~np.isin(bucket, shared.value)
+            parts.append((bucket[fits], packed_runs(words, block.column("doc_id"), starts[fits], counts[fits])))
             held += parts[-1][1].nbytes
             if held > SEND_BYTES:
-                yield _sent(parts, buckets)
+                yield _sent(parts)
                 parts, held = [], 0
         if held:
-            yield _sent(parts, buckets)
+            yield _sent(parts)
 
     def find(bucket: pa.Table) -> pa.Table:
         return repeated_windows(b for runs in bucket.column("runs") for b in pa.ipc.open_stream(runs.as_py()))
 
     packed = docs.mapInArrow(pack, "bucket bigint, runs binary")
     found = packed.groupBy("bucket").applyInArrow(find, "doc_id bigint, first int, last int")
+    if len(overfull):
+        found = found.union(_repeated_one_by_one(docs, buckets, overfull))
     return found.groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
 
 
-def cut_repeated_passages(docs: DataFrame) -> DataFrame:
+def cut_repeated_passages(docs: DataFrame, full_bytes: int = FULL_BYTES) -> DataFrame:
     """`doc_id`, `text` (kept words, joined by spaces), `n_words` (before) and `n_removed` of every document."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -164,7 +227,7 @@ def cut_repeated_passages(docs: DataFrame) -> DataFrame:
 
     docs = docs.select("doc_id", "text")
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    marked = docs.join(repeated_spans(docs), "doc_id", "left")
+    marked = docs.join(repeated_spans(docs, full_bytes), "doc_id", "left")
     return marked.mapInArrow(cut, f"doc_id {id_type}, text string, n_words bigint, n_removed bigint")
 
 

@@ -78,8 +78,10 @@ def test_shared_lines(docs, rows):
     assert _sha(line_runs.drop_shared_lines(docs, batches=5), "n_lines", "n_dropped") == plain.shared_lines(rows)
 
 
-def test_repeated_passages(docs, rows):
-    assert _sha(passages.cut_repeated_passages(docs), "n_words", "n_removed") == plain.repeated_passages(rows)
+@pytest.mark.parametrize("full_bytes", [passages.FULL_BYTES, 0])
+def test_repeated_passages(docs, rows, full_bytes):
+    """Whether buckets are sorted whole or, being overfull, window by window."""
+    assert _sha(passages.cut_repeated_passages(docs, full_bytes), "n_words", "n_removed") == plain.repeated_passages(rows)
 
 
 def test_outliers_are_rejected(spark):
