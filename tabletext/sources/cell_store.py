@@ -1,144 +1,107 @@
-"""A wide-column cell store kept as catalog tables, append-only.
-
-A store is a database holding two managed Parquet tables:
-
-* `cells`: one row per stored cell version, partitioned by `table_name` and
-  `generation`;
-* `cell_families`: `(table_name, family, generation, dropped)` rows declaring
-  families (a table without families has one row with a null family).
-
-Nothing is ever deleted or rewritten. Dropping a table appends a drop marker
-at a new generation; recreating it declares its families at a new
-generation. Reads see, for each table, only the cells of
-its current generation, so a dropped table is empty at once and a recreated
-one starts empty, while earlier generations stay on disk. Writes are bulk
-appends of DataFrames; a write holding a cell of an undeclared family is
-rejected before anything is stored.
+"""A wide-column cell store: one catalog table for each wide-column table.
+
+A store is a database. Each of its tables is an external Parquet table with one
+row per stored cell version; the column families it accepts are kept in its
+table properties. Dropping a table takes it out of the catalog, so its cells are
+gone for every reader at once, while the files of its folder are left alone, and
+a table created again starts in a folder of its own. Writes are bulk appends of
+DataFrames; a write holding a cell of an undeclared table or family is rejected
+before anything is stored.
+
+Table names follow the catalog's rules: letters, digits and underscores, with
+case ignored.
 """
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabletext.operators.cells import CELL_COLUMNS
+from tabletext.session import new_output_path
 
-_STORED = ["row_key", "family", "qualifier", "value", "version", "table_name", "generation"]
+_SCHEMA = "row_key BINARY, family STRING, qualifier STRING, value BINARY, version BIGINT"
+_STORED = ["row_key", "family", "qualifier", "value", "version"]
 
 
 class UndeclaredFamilyError(ValueError):
     """A write held cells of a column family its table does not declare."""
 
 
-def _cells_table(store: str) -> str:
-    return f"{store}.cells"
-
-
-def _families_table(store: str) -> str:
-    return f"{store}.cell_families"
+def _properties(table_families: list[str]) -> str:
+    text = json.dumps(sorted(set(table_families))).replace("\\", "\\\\").replace("'", "\\'")
+    return f"('families' = '{text}')"
 
 
 def create_store(spark: SparkSession, store: str, location: str | None = None) -> None:
-    """Create the store's database and its two empty tables, if absent."""
+    """Create the store's database, if absent."""
     where = f" LOCATION '{location}'" if location else ""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {store}{where}")
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {_cells_table(store)} "
-        "(row_key BINARY, family STRING, qualifier STRING, value BINARY, version BIGINT, "
-        "table_name STRING, generation INT) USING parquet PARTITIONED BY (table_name, generation)"
-    )
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {_families_table(store)} "
-        "(table_name STRING, family STRING, generation INT, dropped BOOLEAN) USING parquet"
-    )
-
 
-def _generations(spark: SparkSession, store: str) -> DataFrame:
-    """`(table_name, generation)`: the newest generation of every table ever declared."""
-    return spark.table(_families_table(store)).groupBy("table_name").agg(F.max("generation").alias("generation"))
 
+def tables(spark: SparkSession, store: str) -> list[str]:
+    """Names of the store's tables."""
+    found = spark.sql(f"SHOW TABLES IN {store}").filter("not isTemporary").select("tableName").collect()
+    return sorted(r[0] for r in found)
 
-def _current_declarations(spark: SparkSession, store: str) -> DataFrame:
-    """Declaration rows of the newest generation of every table that exists."""
-    newest = spark.table(_families_table(store)).join(_generations(spark, store), ["table_name", "generation"], "left_semi")
-    dropped = newest.groupBy("table_name").agg(F.max(F.col("dropped").cast("int")).alias("_d")).filter("_d = 1")
-    return newest.join(dropped, "table_name", "left_anti")
 
-
-def tables(spark: SparkSession, store: str) -> DataFrame:
-    """`(table_name, generation)` of the tables that currently exist."""
-    return _current_declarations(spark, store).select("table_name", "generation").distinct()
-
-
-def families(spark: SparkSession, store: str) -> DataFrame:
-    """Declared `(table_name, family)` pairs of the tables that currently exist."""
-    return _current_declarations(spark, store).filter(F.col("family").isNotNull()).select("table_name", "family").distinct()
+def families(spark: SparkSession, store: str, table: str) -> list[str]:
+    """The column families that a table accepts."""
+    return json.loads(spark.sql(f"SHOW TBLPROPERTIES {store}.`{table}` ('families')").first()["value"])
 
 
 def cells(spark: SparkSession, store: str) -> DataFrame:
-    """All cells of the current generation of every existing table.
-
-    The generation table has one row per table, a bounded metadata table,
-    and is broadcast.
-    """
-    stored = spark.table(_cells_table(store))
-    return stored.join(F.broadcast(tables(spark, store)), ["table_name", "generation"], "left_semi").select(*CELL_COLUMNS)
-
-
-def _exists(spark: SparkSession, store: str, table: str) -> bool:
-    return not tables(spark, store).filter(F.col("table_name") == table).isEmpty()
-
-
-def _next_generation(spark: SparkSession, store: str, table: str) -> int:
-    newest = _generations(spark, store).filter(F.col("table_name") == table).select("generation").first()
-    return 0 if newest is None else int(newest[0]) + 1
-
-
-def _declare_at(spark: SparkSession, store: str, table: str, table_families: list[str], generation: int, dropped: bool = False) -> None:
-    rows = [(table, f, generation, dropped) for f in (table_families or [None])]
-    spark.createDataFrame(rows, "table_name string, family string, generation int, dropped boolean").write.insertInto(
-        _families_table(store)
-    )
+    """All cells of all tables."""
+    found = spark.createDataFrame([], f"table_name STRING, {_SCHEMA}")
+    for table in tables(spark, store):
+        found = found.union(spark.table(f"{store}.`{table}`").select(F.lit(table), *_STORED))
+    return found.select(*CELL_COLUMNS)
 
 
 def declare(spark: SparkSession, store: str, table: str, table_families: list[str]) -> None:
-    """Declare a new table with its families, or more families for an existing one."""
-    generation = _next_generation(spark, store, table)
-    if _exists(spark, store, table):
-        generation -= 1
-    _declare_at(spark, store, table, table_families, generation)
-
-
-def _with_generation(spark: SparkSession, store: str, cell_rows: DataFrame) -> DataFrame:
-    return cell_rows.select(*CELL_COLUMNS).join(F.broadcast(_generations(spark, store)), "table_name").select(*_STORED)
+    """Create a table with its families, or add families to an existing one."""
+    if table.lower() in tables(spark, store):
+        both = families(spark, store, table) + table_families
+        spark.sql(f"ALTER TABLE {store}.`{table}` SET TBLPROPERTIES {_properties(both)}")
+    else:
+        folder = new_output_path(spark, f"{store}-{table}")
+        spark.sql(
+            f"CREATE TABLE {store}.`{table}` ({_SCHEMA}) USING parquet "
+            f"LOCATION '{folder}' TBLPROPERTIES {_properties(table_families)}"
+        )
 
 
 def load_unchecked(spark: SparkSession, store: str, cell_rows: DataFrame) -> None:
     """Bulk-append cells as they are (families unchecked), to restore a store's content."""
-    _with_generation(spark, store, cell_rows).write.insertInto(_cells_table(store))
+    for row in cell_rows.select("table_name").distinct().collect():
+        own = cell_rows.filter(F.col("table_name") == row["table_name"]).select(*_STORED)
+        own.write.insertInto(f"{store}.`{row['table_name']}`")
 
 
 def put(spark: SparkSession, store: str, cell_rows: DataFrame) -> None:
-    """Bulk-append cells; reject the whole write if any family is undeclared."""
-    cell_rows = cell_rows.select(*CELL_COLUMNS)
-    bad = cell_rows.join(F.broadcast(families(spark, store)), ["table_name", "family"], "left_anti")
-    if not bad.isEmpty():
+    """Bulk-append cells; reject the whole write if any table or family is undeclared."""
+    declared = [(t, f) for t in tables(spark, store) for f in families(spark, store, t)]
+    known = spark.createDataFrame(declared, "known_table string, known_family string")
+    same = (F.lower("table_name") == F.col("known_table")) & (F.col("family") == F.col("known_family"))
+    if not cell_rows.join(known, same, "left_anti").isEmpty():
         raise UndeclaredFamilyError("write holds cells of undeclared column families")
-    _with_generation(spark, store, cell_rows).write.insertInto(_cells_table(store))
+    load_unchecked(spark, store, cell_rows)
 
 
 def drop_table(spark: SparkSession, store: str, table: str) -> None:
-    """Drop a table if it exists: later reads see none of its cells."""
-    if _exists(spark, store, table):
-        _declare_at(spark, store, table, [], _next_generation(spark, store, table), dropped=True)
+    """Drop a table if it exists."""
+    spark.sql(f"DROP TABLE IF EXISTS {store}.`{table}`")
 
 
 def recreate_table(spark: SparkSession, store: str, table: str, table_families: list[str]) -> None:
     """Drop `table` if present, then create it again, empty, with `table_families`."""
-    _declare_at(spark, store, table, table_families, _next_generation(spark, store, table))
+    drop_table(spark, store, table)
+    declare(spark, store, table, table_families)
 
 
 def max_version(spark: SparkSession, store: str) -> int:
-    """The largest stored version of the current cells, or 0 for an empty store."""
+    """The largest stored version, or 0 for an empty store."""
     value = cells(spark, store).agg(F.max("version")).first()[0]
     return int(value or 0)

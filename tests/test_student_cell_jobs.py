@@ -208,8 +208,10 @@ def test_drop_hides_cells_and_recreate_starts_empty(spark, sf001):
     sample = spark.createDataFrame([("student", b"1", "info", "name", b"x", 1)], "table_name string, row_key binary, family string, qualifier string, value binary, version bigint")
     with pytest.raises(cell_store.UndeclaredFamilyError):
         cell_store.put(spark, store, sample)
+    assert cell_store.tables(spark, store) == ["test1"]
     cell_store.recreate_table(spark, store, "student", ["info"])
-    assert cell_store.cells(spark, store).filter("table_name = 'student'").isEmpty()
+    assert spark.table(f"{store}.student").isEmpty()
+    assert cell_store.families(spark, store, "student") == ["info"]
     cell_store.put(spark, store, sample)
     assert cell_store.cells(spark, store).filter("table_name = 'student'").count() == 1
     assert not cell_store.cells(spark, store).filter("table_name = 'test1'").isEmpty()
