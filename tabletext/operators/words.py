@@ -31,6 +31,13 @@ def word_count(lines: DataFrame, line_col: str = "line") -> DataFrame:
     return explode_tokens(lines, line_col).groupBy("word").agg(F.count(F.lit(1)).alias("cnt"))
 
 
+def line_index(lines: DataFrame) -> DataFrame:
+    """`(word, file_path, n_lines, line_nos)`: the lines of each file that hold a word, ascending, each once."""
+    found = lines.select("file_path", "line_no", F.explode(F.array_distinct(space_tokens("line"))).alias("word"))
+    places = found.filter("word != ''").groupBy("word", "file_path").agg(F.sort_array(F.collect_set("line_no")).alias("line_nos"))
+    return places.select("word", "file_path", F.size("line_nos").cast("bigint").alias("n_lines"), "line_nos")
+
+
 def word_pairs(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """`(word, value)`: every token occurrence paired with 1, ungrouped."""
     return explode_tokens(lines, line_col).select("word", F.lit(1).alias("value"))

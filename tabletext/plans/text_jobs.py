@@ -212,6 +212,21 @@ def text_lines_dedup(spark: SparkSession, base_dir: str, output_path: str | None
 TEXT_LINES_DEDUP_SQL = "SELECT DISTINCT file_path, line_no, line, arrived_at FROM text_lines"
 
 
+def text_inverted_index(spark: SparkSession, base_dir: str, output_path: str | None = None) -> DataFrame:
+    """Search index of all text files, saved as a Parquet table: where each word occurs."""
+    path = output_path or new_output_path(spark, "text_index")
+    write_parquet(words.line_index(_lines(spark, base_dir)), path)
+    return read_parquet(spark, path)
+
+
+TEXT_INVERTED_INDEX_SQL = """
+SELECT word, file_path, count(DISTINCT line_no)::BIGINT AS n_lines, list_sort(list(DISTINCT line_no)) AS line_nos
+FROM (SELECT file_path, line_no, unnest(string_split(line, ' ')) AS word FROM text_lines)
+WHERE word <> ''
+GROUP BY word, file_path
+"""
+
+
 def assign_ids(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every line numbered from 1 in (file, line number, line, arrival) order."""
     lines = _lines(spark, base_dir)

@@ -21,6 +21,7 @@ EXACT = [
     ("line_stats_per_file", text_jobs.line_stats_per_file, text_jobs.LINE_STATS_PER_FILE_SQL),
     ("daily_line_totals", text_jobs.daily_line_totals, text_jobs.DAILY_LINE_TOTALS_SQL),
     ("text_lines_dedup", text_jobs.text_lines_dedup, text_jobs.TEXT_LINES_DEDUP_SQL),
+    ("text_inverted_index", text_jobs.text_inverted_index, text_jobs.TEXT_INVERTED_INDEX_SQL),
     ("assign_ids", text_jobs.assign_ids, text_jobs.ASSIGN_IDS_SQL),
     ("word_count_to_text", text_jobs.word_count_to_text, text_jobs.WORD_COUNT_SQL),
 ]
