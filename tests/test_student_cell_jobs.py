@@ -19,6 +19,7 @@ EXACT = [
     ("student_stats_by_gender", student_jobs.student_stats_by_gender, student_jobs.STUDENT_STATS_BY_GENDER_SQL),
     ("student_batch_validation", student_jobs.student_batch_validation, student_jobs.STUDENT_BATCH_VALIDATION_SQL),
     ("utf8_encode_names", student_jobs.utf8_encode_names, student_jobs.UTF8_ENCODE_NAMES_SQL),
+    ("student_history", student_jobs.student_history, student_jobs.STUDENT_HISTORY_SQL),
     ("struct_fields", student_jobs.struct_fields, student_jobs.STRUCT_FIELDS_SQL),
     ("cells_student_count", cell_jobs.cells_student_count, cell_jobs.CELLS_STUDENT_COUNT_SQL),
     ("cells_get", cell_jobs.cells_get, cell_jobs.CELLS_GET_SQL),
