@@ -7,6 +7,8 @@ vocabulary whose size was not checked by Spark.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, SQLTransformer, Word2Vec, Word2VecModel
@@ -15,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabletext.functions.text import ML_TOKENS_SQL
+from tabletext.session import cut_lineage
 
 # Settings of the word-vector job: vector size 3, every word kept, window 5,
 # one iteration, step size 0.025.
@@ -99,3 +102,29 @@ def score(model: PipelineModel, texts: DataFrame, keep: list[str] | None = None)
         vector_to_array("probability")[1].alias("probability"),
         F.col("prediction").cast("double").alias("prediction"),
     )
+
+
+def cross_validate(train: DataFrame, folds: int = 5, id_col: str = "id", text_col: str = "text", label_col: str = "label") -> DataFrame:
+    """`(id, label, fold, probability, prediction)`: each labelled text scored by a model that has not seen it.
+
+    Rows with one id are copies and count once. The id decides the fold, and
+    each fold is scored by a model trained on the others, so labelled texts are
+    needed in two folds at least; with none at all the result is empty.
+    """
+    labelled = train.filter(F.col(label_col).isNotNull()).dropDuplicates([id_col])
+    fold = F.pmod(F.xxhash64(id_col), F.lit(folds)).cast("int")
+    labelled = cut_lineage(labelled.select(id_col, label_col, fold.alias("fold"), text_col))
+    filled = [r["fold"] for r in labelled.select("fold").distinct().orderBy("fold").collect()]  # one row for each fold
+    keep = [id_col, label_col, "fold"]
+    scored = [
+        score(fit_classifier(labelled.filter(F.col("fold") != k), text_col, label_col), labelled.filter(F.col("fold") == k), keep)
+        for k in filled
+    ]
+    none = labelled.limit(0).select(*keep, F.lit(0.0).alias("probability"), F.lit(0.0).alias("prediction"))
+    return reduce(DataFrame.union, scored, none)
+
+
+def accuracy_by_fold(scored: DataFrame, label_col: str = "label") -> DataFrame:
+    """`(fold, n_texts, accuracy)` for each fold, and for all texts under a null fold."""
+    right = (F.col(label_col) == F.col("prediction")).cast("double")
+    return scored.rollup("fold").agg(F.count("*").alias("n_texts"), F.avg(right).alias("accuracy"))

@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from tabletext.operators import approx, people
 from tabletext.operators.ordering import number_rows
-from tabletext.session import new_output_path, new_table_name, read_table
+from tabletext.session import cut_lineage, new_output_path, new_table_name, read_table
 from tabletext.sources.files import (
     read_csv_lines,
+    read_json_lines,
     read_parquet,
     write_csv,
     write_parquet,
@@ -114,6 +115,18 @@ SELECT '[' || coalesce(age::VARCHAR, 'null') || ',' || coalesce(name, 'null') ||
 """
 
 
+def people_json_schema_read(spark: SparkSession, path: str) -> DataFrame:
+    """`(name, age, corrupt)` from JSON Lines files, read with a fixed schema.
+
+    Spark's own reader decides: an array gives one row for each of its objects,
+    a blank line none, and a line that does not fit the schema is corrupt but
+    keeps the fields that could be read.
+    """
+    lines = read_json_lines(spark, path, "name string, age bigint, line string", unreadable_col="line")
+    # The reader only flags faults in columns that are asked for, so all are read before any can be pruned.
+    return cut_lineage(lines.select("name", "age", F.col("line").isNotNull().alias("corrupt")))
+
+
 def people_json_to_csv(spark: SparkSession, base_dir: str, output_path: str | None = None) -> DataFrame:
     """People's name and age saved as headerless CSV, then read back as raw records."""
     path = output_path or new_output_path(spark, "people_csv")

@@ -21,11 +21,17 @@ def read_text_lines(spark: SparkSession, path: str, line_sep: str | None = None)
     return reader.text(path).withColumnRenamed("value", "line")
 
 
-def read_json_lines(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
-    """JSON Lines with the given schema, or an inferred one (sorted by name)."""
-    reader = spark.read
+def read_json_lines(spark: SparkSession, path: str, schema: str | None = None, unreadable_col: str | None = None) -> DataFrame:
+    """JSON Lines with the given schema, or an inferred one (sorted by name).
+
+    If the schema names a string column `unreadable_col`, it holds the whole
+    line where some of it does not fit the schema, and null elsewhere.
+    """
+    reader = spark.read.option("lineSep", "\n").option("allowNonNumericNumbers", False)
     if schema is not None:
         reader = reader.schema(schema)
+    if unreadable_col is not None:
+        reader = reader.option("columnNameOfCorruptRecord", unreadable_col)
     return reader.json(path)
 
 

@@ -198,3 +198,25 @@ def test_vocabulary_agrees_with_mllib(spark, sf001, vocab_size, min_df):
     # terms tied with the last kept count may be chosen either way
     assert {r["term"] for r in ours if counts[r["term"]] > boundary} == {t for t in stock if counts[t] > boundary}
     assert len(ours) == len(stock)
+
+
+def test_cross_validation_scores_each_text_once_by_a_model_that_lacks_it(spark, sf001):
+    path = new_output_path(spark, "accuracy")
+    rows = jobs.text_classifier_cross_validate(spark, sf001, report_path=path).collect()
+    train = spark.read.parquet(f"{sf001}/train_texts.parquet").filter(F.col("label").isNotNull()).dropDuplicates(["id"])
+    assert {r["id"]: r["label"] for r in rows} == {r["id"]: r["label"] for r in train.collect()} and len(rows) == train.count()
+    folds = {k: [r for r in rows if r["fold"] == k] for k in range(5)}
+    assert all(0.1 * len(rows) < len(f) < 0.3 * len(rows) for f in folds.values())
+
+    ids = spark.createDataFrame([(r["id"], r["fold"]) for r in rows], "id long, fold int")
+    parted = train.join(ids, "id")
+    again = models.score(models.fit_classifier(parted.filter("fold != 2")), parted.filter("fold = 2")).collect()
+    got = {r["id"]: r["probability"] for r in folds[2]}
+    assert {r["id"]: r["probability"] for r in again} == pytest.approx(got, abs=1e-6)
+
+    report = {r["fold"]: (r["n_texts"], r["accuracy"]) for r in spark.read.parquet(path).collect()}
+    for k, part in {**folds, None: rows}.items():
+        assert report[k] == (len(part), pytest.approx(sum(r["label"] == r["prediction"] for r in part) / len(part)))
+    mean = [sum(r["probability"] for r in rows if r["label"] == x) / sum(r["label"] == x for r in rows) for x in (0.0, 1.0)]
+    assert mean[1] > mean[0]
+    assert models.cross_validate(train.limit(0)).count() == 0

@@ -144,3 +144,28 @@ def test_json_check_runs_where_the_package_is_not_installed(tmp_path):
     out = subprocess.run([sys.executable, "-c", script], cwd=tmp_path, env=env, capture_output=True, text=True)
     assert out.returncode == 0, out.stderr[-2000:]
     assert out.stdout.strip() == "['object', 'other', 'failed']"
+
+
+def test_schema_read_keeps_what_fits_and_flags_the_rest(spark, tmp_path):
+    # made-up JSON Lines, some of them faulty on purpose
+    expected = {
+        '{"name":"a","age":1}': [("a", 1, False)],
+        '{"age":2,"name":"b","age":3} trailing text': [("b", 3, False)],
+        "{'name':'c'}\r": [("c", None, False)],
+        '{"name":{"x": 1.50},"Age":4}': [('{"x": 1.50}', None, False)],
+        '{"name":"d","age":"40"}': [("d", None, True)],
+        '{"age":40.0,"name":"e"}': [("e", None, True)],
+        '{"name":"f","age":99999999999999999999}': [("f", None, True)],
+        '[{"name":"g","age":"x"},{"name":"h","age":5}]': [("g", None, True), ("h", 5, True)],
+        '{"name":"i",}': [(None, None, True)],
+        '{"name":"j","age":NaN}': [(None, None, True)],
+        "null": [(None, None, True)],
+        "[]": [],
+        " \t\r": [],
+        "": [],
+    }
+    (tmp_path / "people.json").write_text("\n".join(expected) + "\n", newline="")
+    found = jobs.people_json_schema_read(spark, str(tmp_path / "people.json"))
+    order = {"key": lambda row: tuple(map(str, row))}
+    assert sorted(map(tuple, found.collect()), **order) == sorted(sum(expected.values(), []), **order)
+    assert found.select("corrupt").filter("corrupt").count() == 8
