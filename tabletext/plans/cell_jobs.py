@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from tabletext.functions.binary import decimal_key, utf8_text
 from tabletext.operators import cells as ops
-from tabletext.session import new_output_path, read_table
+from tabletext.session import cut_lineage, new_output_path, read_table
 from tabletext.sources import cell_store
-from tabletext.sources.files import write_parquet
+from tabletext.sources.files import read_parquet, write_parquet
 
 
 def _cells(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -77,7 +77,7 @@ def cells_to_students_typed(spark: SparkSession, base_dir: str, quarantine_path:
 
     Row keys that are not 32-bit integers are set aside in a quarantine folder.
     """
-    typed = ops.typed_students(_cells(spark, base_dir)).persist()
+    typed = cut_lineage(ops.typed_students(_cells(spark, base_dir)))
     write_parquet(
         typed.filter(F.col("id").isNull()).select("row_key_text", "name", "gender", "age"),
         quarantine_path or new_output_path(spark, "cells_bad_student_keys"),
@@ -109,9 +109,9 @@ def students_cells_reconcile(spark: SparkSession, base_dir: str) -> DataFrame:
 def cells_undeclared_family(spark: SparkSession, base_dir: str, quarantine_path: str | None = None) -> DataFrame:
     """Stored cells of undeclared families, counted per (table, family) and quarantined."""
     cells = _cells(spark, base_dir)
-    rejected = ops.undeclared_cells(cells, ops.declared_families_frame(spark)).persist()
-    write_parquet(rejected, quarantine_path or new_output_path(spark, "cells_undeclared"))
-    return ops.undeclared_summary(rejected)
+    path = quarantine_path or new_output_path(spark, "cells_undeclared")
+    write_parquet(ops.undeclared_cells(cells, ops.declared_families_frame(spark)), path)
+    return ops.undeclared_summary(read_parquet(spark, path))
 
 
 CELLS_UNDECLARED_FAMILY_SQL = """

@@ -241,7 +241,7 @@ def people_text_adults_report(spark: SparkSession, base_dir: str, bound: int = 2
     Bad lines are written to a quarantine folder with their file, line
     number and reason instead of stopping the job.
     """
-    parsed = people.parse_delimited_people(_people_text(spark, base_dir)).persist()
+    parsed = people.parse_delimited_people(_people_text(spark, base_dir))
     bad = parsed.filter(F.col("reason").isNotNull()).select("file_path", "line_no", "line", "reason")
     write_parquet(bad, quarantine_path or new_output_path(spark, "people_text_quarantine"))
     good = parsed.filter(F.col("reason").isNull() & (F.col("age") > bound))
@@ -270,7 +270,7 @@ FROM q WHERE nf >= 2 AND age IS NOT NULL AND age > 20
 
 def people_text_string_report(spark: SparkSession, base_dir: str, names: str = "name age", quarantine_path: str | None = None) -> DataFrame:
     """'name, age' lines as string columns named at run time, rendered as 'name: ..,age:..'."""
-    parsed = people.delimited_as_strings(_people_text(spark, base_dir), names).persist()
+    parsed = people.delimited_as_strings(_people_text(spark, base_dir), names)
     write_parquet(
         parsed.filter("bad").select("file_path", "line_no", "line"),
         quarantine_path or new_output_path(spark, "people_text_short_lines"),

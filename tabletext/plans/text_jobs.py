@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tabletext.functions.text import space_tokens
 from tabletext.operators import approx, words
 from tabletext.operators.ordering import number_rows
-from tabletext.session import new_output_path, read_table
+from tabletext.session import cut_lineage, new_output_path, read_table
 from tabletext.sources.files import read_parquet, read_text_lines, write_parquet, write_text
 
 
@@ -49,7 +49,7 @@ GROUP BY word
 
 def word_count_to_text(spark: SparkSession, base_dir: str, output_path: str | None = None) -> DataFrame:
     """Word counts, also saved as `(word,count)` text lines in a new folder."""
-    counts = words.word_count(_lines(spark, base_dir)).persist()
+    counts = cut_lineage(words.word_count(_lines(spark, base_dir)))
     write_text(words.format_pairs(counts, "word", "cnt"), output_path or new_output_path(spark, "word_counts_text"))
     return counts
 
