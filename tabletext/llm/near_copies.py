@@ -9,10 +9,12 @@ become candidates, the likelihood of both sketches together estimates their
 similarity, and pairs that may reach the threshold are compared on full sets.
 
 Texts with equal sets are one node from the start. In a bucket every node is
-compared with the bucket's smallest. Of the nodes that are still apart, the
-sketches are compared within the bucket, and each node is then compared in full
-with those that look most like it, until a turn links nothing new. So the pairs
-that are written and compared in full grow with the nodes of a bucket only.
+compared with the bucket's smallest. Then all nodes of a bucket that are still
+apart are compared with each other: first their sketches, which leaves the nodes
+that may have a partner, then the full sets of these. Both happen inside a task,
+which writes no pairs but only as many links as join what belongs together. So
+the rows written grow with the nodes of a bucket.
+Large buckets are dealt into parts.
 
 Defined results: null and empty texts have no pairs and stay alone; a text of
 one word has that word as its only element; rows with equal ids are one document
@@ -22,7 +24,6 @@ and their texts are linked.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -39,13 +40,12 @@ BANDS, BAND_SIZE = 25, 4
 REGISTERS = BANDS * BAND_SIZE
 #: Scale of the registers: neighbouring values differ by a tenth of a percent.
 BASE, RATE, TOP = 1.001, 20.0, 2**16 - 1
-#: Nodes of a bucket whose sketches one task compares, and those most like a node that it is compared with in full:
-#: so many in the first turn, twice as many in the second, and so on.
-PART, NEAREST = 2000, 5
-#: Estimates fall short of the true similarity by more than this once in 10,000 pairs.
-MARGIN = 0.15
-#: Share of equal registers below which nodes of a bucket are not compared in full.
-FLOOR = 0.65
+#: Nodes of a bucket that one task compares.
+PART = 2000
+#: Sketches fall short of a similarity of 0.8 by more than this about once in a million pairs.
+MARGIN = 0.2
+#: Word pairs whose places in the sets are held as a matrix at a time.
+WIDTH = 2048
 
 _SEEDS = np.random.default_rng(7).integers(1, 2**63, REGISTERS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -175,36 +175,90 @@ def _linked(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, percent: int)
     return stored(pairs.mapInArrow(same, schema), "linked-pairs")
 
 
-def _nearest(members: DataFrame, nodes: DataFrame, found: DataFrame, turn: int) -> DataFrame:
-    """Pairs (`a`, `b`) of nodes that share a bucket but no component yet, each node with those most like it.
+def joining_links(sets: list[np.ndarray], label: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Places of sets that belong together, as few pairs as join all that links between different labels join."""
+    sizes = np.array([len(s) for s in sets])
+    row = np.repeat(np.arange(len(sets)), sizes)
+    _, column, holders = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    shared = holders > 1
+    row, column = row[shared[column]], (np.cumsum(shared) - 1)[column[shared[column]]]
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    minor = np.flatnonzero(label != np.bincount(label).argmax())
+    both = np.zeros((len(minor), len(sets)))
+    for first in range(0, int(shared.sum()), WIDTH):
+        some = slice(*np.searchsorted(column, [first, first + WIDTH]))
+        holds = np.zeros((len(sets), WIDTH), np.float32)
+        holds[row[some], column[some] - first] = 1
+        both += holds[minor] @ holds.T
+    near = 100 * both >= percent * (sizes[minor, None] + sizes[None] - both)
+    linked = np.zeros((len(sets), len(sets)), bool)
+    linked[minor] = near & (label[minor, None] != label[None])
+    linked |= linked.T
+    left, mine, other = linked.any(axis=1), [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+    for start in np.flatnonzero(left):
+        reached = np.array([start]) if left[start] else np.empty(0, np.int64)
+        left[start] = False
+        while len(reached):
+            reached = np.flatnonzero(linked[reached].any(axis=0) & left)
+            left[reached] = False
+            mine.append(np.full(len(reached), start))
+            other.append(reached)
+    return np.concatenate(mine), np.concatenate(other)
+
+
+def _crowded(members: DataFrame, found: DataFrame) -> DataFrame:
+    """Nodes of the buckets that hold several components, with their part of the bucket (`low` and `high`).
 
     Buckets of two nodes are left out, as their only pair was compared before.
     """
+    labelled = members.filter("size > 2").join(found, "node", "left").withColumn("label", F.coalesce("component", "node"))
+    several = labelled.groupBy("bucket").agg(F.min("label").alias("least"), F.max("label").alias("most")).filter("least != most")
+    # Large buckets are dealt into random parts.
+    part = F.pmod(F.xxhash64("node", "bucket"), F.ceil(F.col("size") / PART)).cast("int")
+    dealt = labelled.join(several.select("bucket"), "bucket", "left_semi").withColumn("low", part)
+    return dealt.select("bucket", "low", F.col("low").alias("high"), "node", "label")
+
+
+def _joined_in_buckets(members: DataFrame, nodes: DataFrame, texts: DataFrame, found: DataFrame, percent: int) -> DataFrame:
+    """Links (`a`, `b`) that join all nodes which share a bucket and at least `percent` of their union, but no component yet."""
+    keys = ["bucket", "low", "high"]
 
-    def nearest(group: pa.Table) -> pa.Table:
+    def labels(group: pa.Table) -> np.ndarray:
+        return group["label"].combine_chunks().dictionary_encode().indices.to_numpy()
+
+    def likely(group: pa.Table) -> pa.Table:
         registers = np.frombuffer(b"".join(group["registers"].to_pylist()), np.uint16).reshape(-1, REGISTERS)
-        label = group["label"].combine_chunks().dictionary_encode().indices.to_numpy()
+        label, n = labels(group), group["n"].to_numpy()
         minor = np.flatnonzero(label != np.bincount(label).argmax())
-        mine, other = [], []
+        wanted = np.zeros(len(label), bool)
         for some in np.array_split(minor, len(minor) // 32 + 1):
-            equal = (registers[some, None] == registers[None]).sum(axis=2)
-            equal[label[some, None] == label[None]] = -1
-            best = np.argsort(-equal, axis=1, kind="stable")[:, : NEAREST * turn]
-            near = np.take_along_axis(equal, best, axis=1) >= REGISTERS * FLOOR
-            mine.append(np.repeat(some, near.sum(axis=1)))
-            other.append(best[near])
-        node = group["node"]
-        return pa.table({"a": node.take(pa.array(np.concatenate(mine))), "b": node.take(pa.array(np.concatenate(other)))})
+            near = (registers[some, None] == registers[None]).sum(axis=2) >= REGISTERS * (percent / 100 - MARGIN)
+            near &= label[some, None] != label[None]
+            near &= 100 * np.minimum(n[some, None], n[None]) >= percent * np.maximum(n[some, None], n[None])
+            wanted[some] |= near.any(axis=1)
+            wanted |= near.any(axis=0)
+        return group.select([*keys, "node", "label"]).filter(pa.array(wanted)).group_by([*keys, "node", "label"]).aggregate([])
+
+    def as_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks(batches, "text"):
+            rows, values = word_pairs(block.column("text"))
+            sets = np.split(values, np.cumsum(np.bincount(rows, minlength=len(block)))[:-1])
+            yield pa.RecordBatch.from_arrays([block.column("node"), pa.array([s.tobytes() for s in sets], pa.binary())], ["node", "set"])
+
+    def confirmed(group: pa.Table) -> pa.Table:
+        sets = [np.frombuffer(s.as_buffer(), np.uint64) for s in group["set"]]
+        mine, other = joining_links(sets, labels(group), percent)
+        return pa.table({"a": group["node"].take(pa.array(mine)), "b": group["node"].take(pa.array(other))})
 
-    labelled = members.filter("size > 2").join(found, "node", "left").withColumn("label", F.coalesce("component", "node"))
-    parts = labelled.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high")).filter("low != high")
-    # Large buckets are dealt into random parts, anew in each bucket and turn.
-    part = F.pmod(F.xxhash64("node", "bucket", F.lit(turn)), F.ceil(F.col("size") / PART))
-    apart = labelled.join(parts.select("bucket"), "bucket", "left_semi").withColumn("part", part)
-    apart = apart.join(nodes.select("node", "registers"), "node").select("bucket", "part", "node", "label", "registers")
     id_type = members.schema["node"].dataType.simpleString()
-    pairs = apart.groupBy("bucket", "part").applyInArrow(nearest, f"a {id_type}, b {id_type}")
-    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    apart = _crowded(members, found).join(nodes.select("node", "n", "registers"), "node")
+    schema = f"bucket bigint, low int, high int, node {id_type}, label {id_type}"
+    apart = stored(apart.groupBy(*keys).applyInArrow(likely, schema), "likely-nodes")
+    sets = texts.join(apart.select("node").distinct(), "node", "left_semi").select("node", "text")
+    sets = stored(sets.mapInArrow(as_sets, f"node {id_type}, set binary"), "likely-sets")
+    links = apart.join(sets, "node").groupBy(*keys).applyInArrow(confirmed, f"a {id_type}, b {id_type}")
+    return stored(links.distinct(), "bucket-links")
 
 
 def near_copies(docs: DataFrame, percent: int = 80) -> DataFrame:
@@ -215,8 +269,10 @@ def near_copies(docs: DataFrame, percent: int = 80) -> DataFrame:
     nodes = nodes.select(F.col("doc_id").alias("node"), F.col("n_shingles").alias("n"), "registers", "bands")
 
     members = nodes.select("node", F.explode("bands").alias("bucket"))
-    shared = members.groupBy("bucket").agg(F.min("node").alias("first"), F.max("node").alias("last"), F.count("*").alias("size"))
-    shared = stored(shared.filter("first != last").select("bucket", "first", "size"), "shared-buckets")
+    shared = members.groupBy("bucket").agg(
+        F.min("node").alias("first"), F.max("node").alias("last"), F.count("*").alias("size")
+    )
+    shared = stored(shared.filter("first != last").drop("last"), "shared-buckets")
     members = stored(members.join(shared, "bucket"), "bucket-members")
     suspects = members.select("node").distinct()
     nodes = stored(nodes.drop("bands").join(suspects, "node", "left_semi"), "suspect-sketches")
@@ -224,16 +280,9 @@ def near_copies(docs: DataFrame, percent: int = 80) -> DataFrame:
     texts = stored(texts, "suspect-texts")
 
     pairs = members.filter("node != first").select(F.col("first").alias("a"), F.col("node").alias("b")).distinct()
-    compared = stored(pairs, "compared-pairs")
-    links = _linked(compared, nodes, texts, percent)
-    found = connected_components(links)
-    for turn in count(1):
-        pairs = stored(_nearest(members, nodes, found, turn).join(compared, ["a", "b"], "left_anti"), "compared-pairs")
-        new = _linked(pairs, nodes, texts, percent)
-        if new.isEmpty():
-            break
-        compared, links = compared.union(pairs), links.union(new)
-        found = connected_components(links)
+    links = _linked(pairs, nodes, texts, percent)
+    new = _joined_in_buckets(members, nodes, texts, connected_components(links), percent)
+    found = connected_components(links.union(new))
     label = F.coalesce("component", "node", "doc_id")
     return base.select("doc_id", "n_shingles", "print").join(sets, "print", "left").join(found, "node", "left").select(
         "doc_id", "n_shingles", label.alias("component_id")

@@ -60,6 +60,17 @@ def test_near_copies(docs, rows):
     assert _result(found.select("*", F.col("doc_id") == F.col("component_id"))) == plain.near_copies(rows)
 
 
+def test_near_copies_in_a_crowd(spark):
+    """Pairs 0.82 alike find each other among 200 texts that are 0.74 alike."""
+    page = " ".join(f"page{i}" for i in range(241))
+    texts = [f"{page} " + " ".join(f"own{i}x{k}" for k in range(42)) for i in range(200)]
+    for i in range(100, 140):
+        texts[i] = f"{page} " + " ".join([f"both{i // 2}x{k}" for k in range(14)] + [f"own{i}x{k}" for k in range(28)])
+    found = near_copies.near_copies(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    want = {i: i - i % 2 if 100 <= i < 140 else i for i in range(200)}
+    assert {r["doc_id"]: r["component_id"] for r in found.collect()} == want
+
+
 def test_contamination(spark, docs, rows):
     items = spark.createDataFrame(ITEMS, "item_id int, text string")
     found = contamination.benchmark_hits(docs, items)
