@@ -13,8 +13,8 @@ compared with the bucket's smallest. Then all nodes of a bucket that are still
 apart are compared with each other: first their sketches, which leaves the nodes
 that may have a partner, then the full sets of these. Both happen inside a task,
 which writes no pairs but only as many links as join what belongs together. So
-the rows written grow with the nodes of a bucket.
-Large buckets are dealt into parts.
+the rows written grow with the nodes of a bucket, while no pair is passed over.
+Large buckets are dealt into parts, and every two parts meet in a task.
 
 Defined results: null and empty texts have no pairs and stay alone; a text of
 one word has that word as its only element; rows with equal ids are one document
@@ -40,8 +40,8 @@ BANDS, BAND_SIZE = 25, 4
 REGISTERS = BANDS * BAND_SIZE
 #: Scale of the registers: neighbouring values differ by a tenth of a percent.
 BASE, RATE, TOP = 1.001, 20.0, 2**16 - 1
-#: Nodes of a bucket that one task compares.
-PART = 2000
+#: Nodes of a bucket that one task compares, and word pairs that count as one more node where texts are long.
+PART, LONG = 2000, 1000
 #: Sketches fall short of a similarity of 0.8 by more than this about once in a million pairs.
 MARGIN = 0.2
 #: Word pairs whose places in the sets are held as a matrix at a time.
@@ -208,16 +208,19 @@ def joining_links(sets: list[np.ndarray], label: np.ndarray, percent: int) -> tu
 
 
 def _crowded(members: DataFrame, found: DataFrame) -> DataFrame:
-    """Nodes of the buckets that hold several components, with their part of the bucket (`low` and `high`).
+    """Nodes of the buckets that hold several components, dealt so that every two of a bucket share a `low` and `high`.
 
     Buckets of two nodes are left out, as their only pair was compared before.
     """
     labelled = members.filter("size > 2").join(found, "node", "left").withColumn("label", F.coalesce("component", "node"))
     several = labelled.groupBy("bucket").agg(F.min("label").alias("least"), F.max("label").alias("most")).filter("least != most")
-    # Large buckets are dealt into random parts.
-    part = F.pmod(F.xxhash64("node", "bucket"), F.ceil(F.col("size") / PART)).cast("int")
-    dealt = labelled.join(several.select("bucket"), "bucket", "left_semi").withColumn("low", part)
-    return dealt.select("bucket", "low", F.col("low").alias("high"), "node", "label")
+    weight = F.col("size") + F.col("pairs") / LONG
+    parts = F.when(weight <= PART, 1).otherwise(F.least(F.ceil(2 * weight / PART), "size")).cast("int")
+    dealt = labelled.join(several.select("bucket"), "bucket", "left_semi").withColumn("parts", parts)
+    dealt = dealt.withColumn("own", F.pmod(F.xxhash64("node", "bucket"), "parts").cast("int"))
+    others = F.filter(F.sequence(F.lit(0), F.col("parts") - 1), lambda p: (p != F.col("own")) | (F.col("parts") == 1))
+    dealt = dealt.withColumn("other", F.explode(others))
+    return dealt.select("bucket", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "node", "label")
 
 
 def _joined_in_buckets(members: DataFrame, nodes: DataFrame, texts: DataFrame, found: DataFrame, percent: int) -> DataFrame:
@@ -268,12 +271,12 @@ def near_copies(docs: DataFrame, percent: int = 80) -> DataFrame:
     nodes = base.join(sets, ["print"], "left_semi").join(sets.select(F.col("node").alias("doc_id")).distinct(), "doc_id", "left_semi")
     nodes = nodes.select(F.col("doc_id").alias("node"), F.col("n_shingles").alias("n"), "registers", "bands")
 
-    members = nodes.select("node", F.explode("bands").alias("bucket"))
+    members = nodes.select("node", "n", F.explode("bands").alias("bucket"))
     shared = members.groupBy("bucket").agg(
-        F.min("node").alias("first"), F.max("node").alias("last"), F.count("*").alias("size")
+        F.min("node").alias("first"), F.max("node").alias("last"), F.count("*").alias("size"), F.sum("n").alias("pairs")
     )
     shared = stored(shared.filter("first != last").drop("last"), "shared-buckets")
-    members = stored(members.join(shared, "bucket"), "bucket-members")
+    members = stored(members.drop("n").join(shared, "bucket"), "bucket-members")
     suspects = members.select("node").distinct()
     nodes = stored(nodes.drop("bands").join(suspects, "node", "left_semi"), "suspect-sketches")
     texts = docs.select(F.col("doc_id").alias("node"), "text").join(suspects, "node", "left_semi")

@@ -60,8 +60,10 @@ def test_near_copies(docs, rows):
     assert _result(found.select("*", F.col("doc_id") == F.col("component_id"))) == plain.near_copies(rows)
 
 
-def test_near_copies_in_a_crowd(spark):
-    """Pairs 0.82 alike find each other among 200 texts that are 0.74 alike."""
+@pytest.mark.parametrize("part", [near_copies.PART, 40])
+def test_near_copies_in_a_crowd(spark, monkeypatch, part):
+    """Pairs 0.82 alike find each other among 200 texts that are 0.74 alike, also where the bucket is dealt into parts."""
+    monkeypatch.setattr(near_copies, "PART", part)
     page = " ".join(f"page{i}" for i in range(241))
     texts = [f"{page} " + " ".join(f"own{i}x{k}" for k in range(42)) for i in range(200)]
     for i in range(100, 140):
