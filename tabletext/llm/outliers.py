@@ -5,11 +5,11 @@ short or mostly repeat themselves. The others are compared with their own kind:
 for every language and source, the minimum covariance determinant (the mean and
 covariance of those three quarters of the documents that lie closest together)
 describes what is usual, and documents whose transformed statistics lie too far
-from it, by Mahalanobis distance, are rejected.
+from it, by Mahalanobis distance, are rejected. What is usual in a small group is
+mostly taken from its language, and in a small language from all documents.
 
 Defined results: a null text has no words and fails the rules; null languages
-and sources are groups of their own; groups of fewer than `MIN_GROUP` documents
-reject nothing by distance; rows with equal ids are judged one by one.
+and sources are groups of their own; rows with equal ids are judged one by one.
 """
 
 from __future__ import annotations
@@ -22,7 +22,9 @@ from tabletext.session import read_table
 
 BLANKS = " \t\n\x0b\f\r"
 WINDOW = 8
-MIN_GROUP = 100
+#: A group of so many documents counts as much as what its language, or all documents, say about it. The weight grows
+#: with the square of the size, so that a few odd documents don't make themselves usual.
+PRIOR = 100
 #: Squared distance that one in a million normally distributed documents exceeds (chi-squared, four dimensions),
 #: and the distance that half of them exceed.
 FAR, MIDDLE = 33.38, 3.357
@@ -130,26 +132,49 @@ def _joined(points: DataFrame, groups: DataFrame, keys: list[str]) -> DataFrame:
     return points.join(renamed, on).drop(*[f"group_{k}" for k in keys])
 
 
+def _shrunk(groups: DataFrame, values: list[str]) -> DataFrame:
+    """Draw `values` of small languages towards those of all documents, then those of small groups towards their language's."""
+
+    def drawn(own: DataFrame, wider: DataFrame, keys: list[str]) -> DataFrame:
+        wider = wider.select(*keys, *[F.col(v).alias(f"wider_{v}") for v in values])
+        both = _joined(own, wider, keys) if keys else own.crossJoin(wider)
+        share = 1 / (1 + F.pow(PRIOR / F.col("n"), F.lit(2.0)))
+        return both.select(*own.columns[: -len(values)], *[(share * F.col(v) + (1 - share) * F.col(f"wider_{v}")).alias(v) for v in values])
+
+    groups = groups.select("level", "lang", "source", "n", *values)
+    every, languages, sources = (groups.filter(F.col("level") == level) for level in range(3))
+    languages = stored(drawn(languages, every, []), "languages-drawn")
+    return every.union(languages).union(drawn(sources, languages, ["lang"]))
+
+
 def covariance_determinants(points: DataFrame) -> DataFrame:
     """Per language and source the mean, Cholesky factor and distance scale of the tightest core found.
 
+    All documents together and each language are estimated the same way, and
+    small groups are drawn towards them.
+
     The search starts from two cores, the documents nearest to the group's
     medians by plain and by scaled distance, and refines each: estimate from
     the core, measure all documents, take the nearest as the new core. The
     start that ends with the smaller determinant wins.
     """
-    group, keys = ["lang", "source"], ["lang", "source", "start"]
+    group, keys = ["level", "lang", "source"], ["level", "lang", "source", "start"]
+    # Level 0 holds all documents as one group, 1 the languages, 2 the sources of each language.
+    points = points.withColumn("level", F.explode(F.array(*map(F.lit, range(3))))).withColumns(
+        {"lang": F.when(F.col("level") > 0, F.col("lang")), "source": F.when(F.col("level") > 1, F.col("source"))}
+    )
     quartiles = points.groupBy(*group).agg(
         F.count("*").alias("n"),
         *[F.percentile_approx(f, [0.25, 0.5, 0.75], 1000).alias(f"p_{i}") for i, f in enumerate(FEATURES)],
     )
     scaled = F.col("start") == 1
-    estimate = quartiles.filter(F.col("n") >= MIN_GROUP).withColumn("start", F.explode(F.array(F.lit(0), F.lit(1))))
+    estimate = quartiles.withColumn("start", F.explode(F.array(F.lit(0), F.lit(1))))
     for i, floor in enumerate(FEATURES.values()):
         spread = F.greatest(F.get(f"p_{i}", F.lit(2)) - F.get(f"p_{i}", F.lit(0)), F.lit(floor))
         estimate = estimate.withColumn(f"m_{i}", F.get(f"p_{i}", F.lit(1)))
         estimate = estimate.withColumn(f"l_{i}_{i}", F.when(scaled, spread).otherwise(1.0))
         estimate = estimate.withColumns({f"l_{i}_{j}": F.lit(0.0) for j in range(i)})
+    sizes = stored(quartiles.select(*group, "n"), "group-sizes")
     estimate = stored(estimate.drop("n", *[f"p_{i}" for i in range(len(FEATURES))]), "core-start")
 
     names = list(FEATURES)
@@ -160,16 +185,16 @@ def covariance_determinants(points: DataFrame) -> DataFrame:
         measured = _with_distance(_joined(points, estimate, group), "d2").select(*keys, *names, "d2")
         cut = stored(measured.groupBy(*keys).agg(F.percentile_approx("d2", CORE, 1000).alias("cut")), "core-cut")
         core = _joined(measured, cut, keys).filter("d2 <= cut")
-        estimate = stored(_factored(core.groupBy(*keys).agg(*moments)).drop(
-            *[f"q_{i}_{j}" for i in range(len(names)) for j in range(i + 1)]
-        ), "core")
+        estimate = stored(_factored(core.groupBy(*keys).agg(*moments)), "core")
     log_det = sum(F.log(f"l_{i}_{i}") for i in range(len(names)))
-    values = [c for c in estimate.columns if c not in keys]
+    values = [c for c in estimate.columns if c[:2] in ("m_", "q_")]
     best = estimate.groupBy(*group).agg(F.min_by(F.struct(*values), F.struct(log_det, "start")).alias("best"))
-    best = stored(best.select(*group, "best.*"), "core-best")
-    middle = _with_distance(_joined(points, best, group), "d2").groupBy(*group)
-    scale = middle.agg(F.greatest(F.percentile_approx("d2", 0.5, 1000) / MIDDLE, F.lit(1.0)).alias("scale"))
-    return stored(_joined(best, scale, group), "core-scaled")
+    best = stored(_joined(best.select(*group, "best.*"), sizes, group), "core-best")
+    best = stored(_factored(_shrunk(best, values)).drop(*[v for v in values if v[0] == "q"]), "core-drawn")
+    middle = _with_distance(_joined(points, best.drop("n"), group), "d2").groupBy(*group)
+    middle = stored(middle.agg(F.count("*").alias("n"), F.percentile_approx("d2", 0.5, 1000).alias("middle")), "core-middle")
+    scale = _shrunk(middle, ["middle"]).select(*group, F.greatest(F.col("middle") / MIDDLE, F.lit(1.0)).alias("scale"))
+    return stored(_joined(best.drop("n"), scale, group).filter("level = 2").drop("level"), "core-scaled")
 
 
 def judge_quality(docs: DataFrame) -> DataFrame:

@@ -106,6 +106,17 @@ def test_outliers_are_rejected(spark):
     assert rejected == set(range(300, 310))
 
 
+def test_outliers_of_small_groups_are_rejected(spark):
+    rng = random.Random(2)
+    texts = [" ".join(str(rng.random()) for _ in range(rng.randint(80, 150))) for _ in range(300)]
+    groups = [(f"l{i % 3}", f"s{i % 10}") for i in range(300)] + [("l0", "s0"), ("l1", "alone"), ("new", None)]
+    texts += [t.replace(" ", " | ") for t in texts[:3]]
+    data = [(i, t, *g) for i, (t, g) in enumerate(zip(texts, groups, strict=True))]
+    judged = outliers.judge_quality(spark.createDataFrame(data, "doc_id long, text string, lang string, source string")).collect()
+    assert {r["doc_id"] for r in judged if not r["kept"]} == {300, 301, 302}
+    assert all(r["distance"] is not None for r in judged)
+
+
 def test_shards_are_even_and_gapless(docs, rows):
     placed = shards.assign_shards(docs.union(docs.filter("doc_id % 3 = 0")), 5, "doc_id", shards.text_size())
     assert placed.columns == [*docs.columns, "shard_", "slot"]
