@@ -7,8 +7,11 @@ PageRanks over hosts. A page without a rule is blocked if blocked pages account
 for at least `DOUBT` of what reaches its host against the links, and for more
 than allowed pages do of what reaches it along the links.
 
-Edges join hosts whose pages link to each other by an absolute address, and a
-host with its parent domain (www.a.com and a.com) if both have pages.
+Edges lead from a host to those that its pages link to by an absolute address,
+and join a host with its parent domain (www.a.com and a.com), up to domains of
+two labels. Linked hosts and parent domains without pages take part too: they
+count as many pages as links lead to them, at least one, and are seeds if a rule
+fits the whole host.
 
 Defined results: a null url, or one without ://, has an empty host and path, fits
 no rule and is allowed; repeated pages and links count as often as they occur.
@@ -47,30 +50,52 @@ def url_path(url: Column) -> Column:
 
 def matching_rule(host: Column, path: Column, rules: list[tuple[str, str, str]]) -> Column:
     """(`rule`, `verdict`) of the longest rule that fits host and path; null if none does."""
-    found = F.lit(None)
+    found = F.lit(None).cast("struct<rule: string, verdict: string>")
     for domain, start, verdict in sorted(rules, key=lambda r: len(r[0] + r[1])):
         fits = ((host == domain) | host.endswith("." + domain)) & path.startswith(start)
         found = F.when(fits, F.struct(F.lit(domain + start).alias("rule"), F.lit(verdict).alias("verdict"))).otherwise(found)
     return found
 
 
-def host_edges(pages: DataFrame, hosts: DataFrame) -> DataFrame:
-    """(`src`, `dst`, `weight`): links between different hosts that have pages; the weights of a source sum to 1."""
+def host_links(pages: DataFrame) -> DataFrame:
+    """(`src`, `dst`, `n`): how many links lead from a host's pages to another host."""
     links = F.regexp_extract_all("html", F.lit(r"""(?i)\shref\s*=\s*["']?((?:https?:)?//[^/?#"'\s>]+)"""), 1)
     linked = pages.select("host", F.explode(links).alias("link")).select(
         F.col("host").alias("src"), url_host(F.regexp_replace("link", "^(?i)(https?:)?//", "x://")).alias("dst")
     )
-    parent = F.regexp_replace("host", r"^[^.]*\.", "")
-    up = hosts.select(F.col("host").alias("src"), parent.alias("dst"))
-    counted = linked.union(up).union(up.select("dst", "src")).filter("src != dst and src != '' and dst != ''")
-    counted = counted.groupBy("src", "dst").agg(F.count("*").alias("n"))
-    known = hosts.select("host")
-    counted = counted.join(known.withColumnRenamed("host", "src"), "src", "left_semi")
-    counted = counted.join(known.withColumnRenamed("host", "dst"), "dst", "left_semi")
+    linked = linked.filter("src != dst and src != '' and dst != ''")
+    return stored(linked.groupBy("src", "dst").agg(F.count("*").alias("n")), "host-links")
+
+
+def host_edges(hosts: DataFrame, links: DataFrame) -> DataFrame:
+    """(`src`, `dst`, `weight`): links, and steps between domains and their parents; the weights of a source sum to 1."""
+    labels, size = F.split("host", r"\."), F.size(F.split("host", r"\."))
+
+    def step(i: Column) -> Column:
+        src, dst = (F.array_join(F.slice(labels, at, size), ".") for at in (i, i + 1))
+        return F.struct(src.alias("src"), dst.alias("dst"))
+
+    named = hosts.select("host").union(links.select("dst")).distinct()
+    # Numeric addresses have no parents.
+    named = named.filter((size > 2) & ~F.col("host").rlike(r"\.[0-9]+(:[0-9]*)?$"))
+    up = named.select(F.explode(F.transform(F.sequence(F.lit(1), size - 2), step)).alias("step")).select("step.*").distinct()
+    up = up.withColumn("n", F.lit(1).cast("long"))
+    counted = links.union(up).union(up.select("dst", "src", "n")).groupBy("src", "dst").agg(F.sum("n").alias("n"))
     totals = counted.groupBy("src").agg(F.sum("n").alias("total"))
     return stored(counted.join(totals, "src").select("src", "dst", (F.col("n") / F.col("total")).alias("weight")), "host-edges")
 
 
+def with_unseen(hosts: DataFrame, links: DataFrame, edges: DataFrame, rules: list[tuple[str, str, str]]) -> DataFrame:
+    """`hosts` and the hosts of `edges` without pages, which rules for whole hosts make seeds."""
+    ends = edges.select("src").union(edges.select("dst")).distinct().withColumnRenamed("src", "host")
+    linked = links.groupBy(F.col("dst").alias("host")).agg(F.sum("n").alias("n"))
+    unseen = ends.join(hosts, "host", "left_anti").join(linked, "host", "left")
+    verdict = matching_rule(F.col("host"), F.lit("/"), [r for r in rules if r[1] in ("", "/")])["verdict"]
+    pages = F.coalesce("n", F.lit(1)).cast("double")
+    seeds = [F.when(verdict == v, pages).otherwise(0.0) for v in ("allow", "block")]
+    return stored(hosts.union(unseen.select("host", pages, *seeds)), "all-hosts")
+
+
 def spread(hosts: DataFrame, edges: DataFrame, seeds: list[str]) -> DataFrame:
     """Personalised PageRank for several seed columns of `hosts` at once.
 
@@ -113,7 +138,9 @@ def judge_pages(pages: DataFrame, rules: list[tuple[str, str, str]] = RULES) ->
         F.count("*").cast("double").alias("pages"), F.sum(allowed).alias("trust"), F.sum(blocked).alias("distrust")
     )
     hosts = stored(hosts, "hosts")
-    edges = host_edges(judged, hosts)
+    links = host_links(judged)
+    edges = host_edges(hosts, links)
+    hosts = with_unseen(hosts, links, edges, rules)
     trusted = spread(hosts, edges, ["pages", "trust"]).select("host", F.expr("trust / pages").alias("trusted"))
     back = edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "weight")
     out = back.groupBy("src").agg(F.sum("weight").alias("total"))

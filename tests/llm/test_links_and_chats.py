@@ -38,6 +38,16 @@ def test_rules_and_links(spark):
     assert link_graph.judge_pages(df.limit(0)).count() == 0
 
 
+def test_hosts_without_pages_count(spark):
+    pages = [(i, f"http://shop{i % 4}.mall.com/{i}", "") for i in range(12)]
+    pages += [(12, "http://new.mall.com/", ""), (13, "http://ads.org/", "<a href='http://cdn.bad.net/x'>x</a>"), (14, "http://other.com/", "")]
+    df = spark.createDataFrame(pages, "page_id long, url string, html string")
+    rules = [("bad.net", "/", "block"), *[(f"shop{i}.mall.com", "/", "block") for i in range(4)]]
+    got = {r["page_id"]: r["verdict"] for r in link_graph.judge_pages(df, rules).collect()}
+    # Sibling subdomains meet in mall.com, and cdn.bad.net is known by a link only.
+    assert (got[12], got[13], got[14]) == ("block", "block", "allow")
+
+
 def test_preferences(spark):
     hello, answer, other = ("user", "Hi"), ("assistant", "Hello!"), ("assistant", "Go away")
     pairs = [
