@@ -112,7 +112,7 @@ class Whitening:
 def _matrix(vectors: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Places and entries of the vectors that have `size` entries."""
     fits = np.flatnonzero(pc.equal(pc.list_value_length(vectors), size).to_numpy(zero_copy_only=False))
-    return fits, pc.list_flatten(vectors.take(pa.array(fits))).to_numpy().reshape(-1, size)
+    return fits, pc.list_flatten(vectors.take(pa.array(fits))).to_numpy().reshape(len(fits), size)
 
 
 def _sums(vectors: DataFrame) -> tuple[int, list[int]]:
