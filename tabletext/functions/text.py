@@ -1,6 +1,6 @@
 """Column expressions that cut text into words, fields and characters.
 
-Three tokenisers are in use, and they differ on purpose:
+The tokenisers differ on purpose:
 
 * `space_tokens` mirrors a JVM `String.split(" ")`: trailing empty fields are
   dropped, inner and leading ones kept; an empty line is one empty token and a
@@ -8,7 +8,8 @@ Three tokenisers are in use, and they differ on purpose:
 * `folded_words` lower-cases and splits at runs of whitespace, dropping empty
   tokens, for case-insensitive counts.
 * `ml_tokens` lower-cases, drops trailing whitespace and splits at every single
-  whitespace character, the way the text-model jobs tokenise.
+  whitespace character, the way the text-model jobs tokenise. `whitespace_fields`
+  does the same, but finds no token in a text of only whitespace.
 
 All of them are built-in Spark SQL expressions, so they stay inside
 whole-stage code generation.
@@ -108,6 +109,18 @@ def ml_tokens(text: str) -> Column:
     return F.expr(ML_TOKENS_SQL.format(text=f"`{text}`"))
 
 
+def whitespace_fields(text: str) -> Column:
+    """Lower-cased text split at each whitespace character, without trailing empty tokens.
+
+    As a JVM split does it: inner and leading empty tokens stay, an empty text is
+    one empty token, and one of only whitespace has none. Null for a null text.
+    """
+    text = F.col(text)
+    kept = F.regexp_replace(F.lower(text), WHITESPACE_CLASS + r"+\z", "")
+    tokens = F.when((kept == "") & (text != ""), empty_strings()).otherwise(F.split(kept, WHITESPACE_CLASS, -1))
+    return F.when(text.isNotNull(), tokens)
+
+
 def code_points(text: Column | str) -> Column:
     """The characters of a string, one Unicode code point each.
 

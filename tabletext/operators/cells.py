@@ -76,7 +76,12 @@ def get_rows(cells: DataFrame, keys: DataFrame, table: str, family: str) -> Data
     `keys` has one binary column `row_key`; a left-semi join keeps the cells
     of those rows (Spark broadcasts the keys when its size check allows).
     """
-    rows = family_cells(cells, table, family).join(keys.select("row_key").distinct(), "row_key", "left_semi")
+    return current_of_keys(family_cells(cells, table, family), keys)
+
+
+def current_of_keys(cells: DataFrame, keys: DataFrame) -> DataFrame:
+    """Current cells of the rows in `keys`, from the cells of one table."""
+    rows = cells.join(keys.select("row_key").distinct(), "row_key", "left_semi")
     return current_cells(rows, ["row_key", "family", "qualifier"])
 
 

@@ -11,10 +11,10 @@ Sparse MLlib vectors are flattened with `unwrap_udt`, JVM-side.
 from __future__ import annotations
 
 from pyspark.ml.feature import HashingTF, IDF, CountVectorizerModel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabletext.functions.text import ml_tokens
+from tabletext.functions.text import empty_strings, ml_tokens, whitespace_fields
 
 _ROW = "_tt_row"
 
@@ -33,6 +33,38 @@ def hashed_counts(df: DataFrame, tokens_col: str = "tokens", num_features: int =
     return HashingTF(numFeatures=num_features, inputCol=tokens_col, outputCol=out).transform(df)
 
 
+def legacy_bucket(term: Column, num_features: int = 2000) -> Column:
+    """The bucket of a term in vectors saved before Spark 3.0.
+
+    Those used the hash of SQL's `hash`, which mixes in each byte after the last
+    full block of four as a block of its own. Terms whose length in bytes is a
+    multiple of four have the same bucket in both.
+    """
+    return F.pmod(F.hash(term), F.lit(num_features))
+
+
+def legacy_hashed_counts(df: DataFrame, tokens_col: str = "tokens", num_features: int = 2000, out: str = "tf") -> DataFrame:
+    """`hashed_counts` with the buckets of vectors saved before Spark 3.0, as MLlib vectors."""
+    buckets = F.transform(tokens_col, lambda t: legacy_bucket(t, num_features).cast("string"))
+    model = vocabulary_model([str(i) for i in range(num_features)], "_tt_buckets", out)
+    return model.transform(df.withColumn("_tt_buckets", buckets)).drop("_tt_buckets")
+
+
+def bucket_migration(texts: DataFrame, num_features: int = 2000, text_col: str = "text") -> DataFrame:
+    """`(term, legacy_bucket, bucket, n_sharing)` of every distinct token of the texts.
+
+    `n_sharing` counts the terms in the same legacy bucket. Where it is 1, a saved
+    weight can be moved as it is; other weights were learned for several terms.
+    """
+    terms = texts.select(F.explode(whitespace_fields(text_col)).alias("term")).distinct()
+    hashed = hashed_counts(terms.withColumn("tokens", F.array("term")), num_features=num_features)
+    today = F.unwrap_udt("tf").getField("indices")[0]
+    both = hashed.select("term", legacy_bucket(F.col("term"), num_features).alias("legacy_bucket"), today.alias("bucket"))
+    # At most `num_features` rows, whatever the number of terms.
+    sharing = both.groupBy("legacy_bucket").agg(F.count(F.lit(1)).alias("n_sharing"))
+    return both.join(F.broadcast(sharing), "legacy_bucket").select("term", "legacy_bucket", "bucket", "n_sharing")
+
+
 def sparse_entries(df: DataFrame, vector_cols: list[str], index_name: str, value_names: list[str], keep: list[str]) -> DataFrame:
     """One row per stored entry of sparse vectors sharing their indices."""
     zipped = F.arrays_zip(
@@ -56,12 +88,14 @@ def bucket_counts(texts: DataFrame, num_features: int = 2000, text_col: str = "t
 def hashed_tf_idf(texts: DataFrame, num_features: int = 2000, keep: list[str] | None = None, text_col: str = "text") -> DataFrame:
     """`(*keep, bucket, tf, tf_idf)`: hashed counts weighted by a fitted IDF.
 
-    IDF is `ln((N + 1) / (df + 1))` over all rows, df counting rows per
+    A text of only whitespace has no token and gives no row, but counts among
+    all rows. IDF is `ln((N + 1) / (df + 1))` over all rows, df counting rows per
     bucket; MLlib folds the per-bucket counts into one vector of
     `num_features` entries, so the model's size is fixed by its parameter.
     """
     keep = keep or ["id"]
-    hashed = hashed_counts(tokenize(texts, text_col), num_features=num_features)
+    tokens = F.coalesce(whitespace_fields(text_col), empty_strings())
+    hashed = hashed_counts(texts.withColumn("tokens", tokens), num_features=num_features)
     model = IDF(inputCol="tf", outputCol="tfidf").fit(hashed)
     weighted = model.transform(hashed)
     return sparse_entries(weighted, ["tf", "tfidf"], "bucket", ["tf", "tf_idf"], keep)

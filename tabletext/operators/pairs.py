@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabletext.operators.ordering import number_rows
+from tabletext.session import cut_lineage
 
 # Label of each colour code in the code table; other codes get the default.
 COLOUR_CODES = {1: "red", 2: "green", 3: "yellow"}
@@ -96,6 +97,34 @@ def join_inner(left: DataFrame, right: DataFrame, key_col: str = "key") -> DataF
     )
 
 
+def join_inner_spread(left: DataFrame, right: DataFrame, key_col: str = "key", task_rows: int = 1_000_000) -> DataFrame:
+    """`join_inner` for keys that are hot on both sides, spread over tasks before it runs.
+
+    Keys are counted first. The rows of a key with more than `task_rows` on a side
+    are dealt into parts of that size, and every part of one side meets every part
+    of the other in a task of its own. Other keys are joined as usual. Adaptive
+    execution splits one side of a hot key only, and only at run time.
+    """
+    counts = [side.groupBy(F.col(key_col).alias("_k")).agg(F.count(F.lit(1)).alias(f"_n{i}")) for i, side in enumerate((left, right))]
+    both = counts[0].alias("a").join(counts[1].alias("b"), F.col("a._k").eqNullSafe(F.col("b._k")))
+    sizes = [F.ceil(F.col(f"_n{i}") / task_rows).cast("int").alias(f"_parts{i}") for i in (0, 1)]
+    # At most one row for every `task_rows` rows of both sides.
+    hot = F.broadcast(cut_lineage(both.filter(F.greatest("_n0", "_n1") > task_rows).select("a._k", *sizes)))
+
+    def dealt(side: DataFrame, own: int) -> DataFrame:
+        found = side.withColumn("_id", F.monotonically_increasing_id()).join(hot, F.col(key_col).eqNullSafe(F.col("_k")), "left")
+        part = F.coalesce(F.pmod("_id", f"_parts{own}"), F.lit(0)).cast("int")
+        others = F.sequence(F.lit(0), F.coalesce(f"_parts{1 - own}", F.lit(1)) - 1)
+        return found.select(*side.columns, part.alias(f"_part{own}"), F.explode(others).alias(f"_part{1 - own}"))
+
+    l, r = dealt(left, 0).alias("l"), dealt(right, 1).alias("r")
+    same = F.col(f"l.{key_col}").eqNullSafe(F.col(f"r.{key_col}"))
+    for part in ("_part0", "_part1"):
+        same &= F.col(f"l.{part}") == F.col(f"r.{part}")
+    rest = [F.col(f"{side}.{c}") for side, df in (("l", left), ("r", right)) for c in df.columns if c != key_col]
+    return l.join(r, same).select(F.col(f"l.{key_col}").alias(key_col), *rest)
+
+
 def join_left(left: DataFrame, right: DataFrame, key_col: str = "key") -> DataFrame:
     """Inner matches plus each unmatched left row with null right columns."""
     l, r = left.alias("l"), right.alias("r")

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabletext.functions.json import json_triage
+from tabletext.functions.json_members import member_kinds
 from tabletext.functions.parsing import field, strict_int, trim_control
 from tabletext.functions.text import split_fields
 
@@ -43,6 +44,24 @@ def quality_by_file(json_lines: DataFrame) -> DataFrame:
     )
 
 
+def field_profile(json_lines: DataFrame, raw_col: str = "raw") -> DataFrame:
+    """`(field, type, n_values, n_nulls)`: each field of the objects, at any depth, and the narrowest type that fits it.
+
+    Types merge like counts do, so one pass over the lines and one row for each
+    task, field and kind are enough. Whole numbers widen to 'double' beside other
+    numbers; any other mixture, and a field that is always null, is a 'string'.
+    """
+    value = F.col("kind") != "null"
+    fields = member_kinds(json_lines, raw_col).groupBy("field").agg(
+        F.coalesce(F.sum(F.when(value, F.col("n"))), F.lit(0)).alias("n_values"),
+        F.coalesce(F.sum(F.when(~value, F.col("n"))), F.lit(0)).alias("n_nulls"),
+        F.sort_array(F.collect_set(F.when(value, F.col("kind")))).alias("kinds"),
+    )
+    one, numbers = F.size("kinds") == 1, F.array(F.lit("bigint"), F.lit("double"))
+    fitting = F.when(one, F.get("kinds", F.lit(0))).when(F.col("kinds") == numbers, "double").otherwise("string")
+    return fields.select("field", fitting.alias("type"), "n_values", "n_nulls")
+
+
 def row_text(people: DataFrame) -> DataFrame:
     """`(line)`: each person as `[age,name]`, null written `null`."""
     return people.select(F.format_string("[%s,%s]", F.col("age"), F.col("name")).alias("line"))

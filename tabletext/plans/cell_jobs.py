@@ -37,16 +37,28 @@ SELECT count(DISTINCT row_key)::BIGINT AS n_rows FROM cells WHERE table_name = '
 """
 
 
+def _student_keys(students: DataFrame) -> DataFrame:
+    return students.filter(F.col("id").isNotNull()).select(decimal_key(F.col("id")).alias("row_key"))
+
+
 def cells_get(spark: SparkSession, base_dir: str) -> DataFrame:
     """Current cells of the student rows whose keys are ids of the student table."""
-    keys = read_table(spark, base_dir, "students").filter(F.col("id").isNotNull()).select(
-        decimal_key(F.col("id")).alias("row_key")
-    )
+    keys = _student_keys(read_table(spark, base_dir, "students"))
     return ops.get_rows(_cells(spark, base_dir), keys, "student", "info").select(
         "row_key", "family", "qualifier", "value", "version"
     )
 
 
+def get_student_cells(spark: SparkSession, store: str, students: DataFrame, family: str = "info") -> DataFrame:
+    """`cells_get` from a cell store.
+
+    The store keeps cells in buckets by row key, so only the keys are shuffled,
+    or broadcast where they are few.
+    """
+    cells = cell_store.table_cells(spark, store, "student").filter(F.col("family") == family)
+    return ops.current_of_keys(cells, _student_keys(students)).select("row_key", "family", "qualifier", "value", "version")
+
+
 CELLS_GET_SQL = """
 WITH k AS (SELECT DISTINCT encode(id::VARCHAR) AS row_key FROM students WHERE id IS NOT NULL),
 c AS (SELECT * FROM cells WHERE table_name = 'student' AND family = 'info' AND row_key IN (SELECT row_key FROM k))

@@ -26,6 +26,11 @@ def pair_join_inner(spark: SparkSession, base_dir: str) -> DataFrame:
     return ops.join_inner(_pairs(spark, base_dir), _tags(spark, base_dir)).select("key", "value", "tag")
 
 
+def pair_join_spread(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The same join, with keys that are hot on either side counted first and spread over tasks."""
+    return ops.join_inner_spread(_pairs(spark, base_dir), _tags(spark, base_dir)).select("key", "value", "tag")
+
+
 PAIR_JOIN_INNER_SQL = """
 SELECT p.key, p.value, t.tag FROM kv_pairs p JOIN kv_tags t ON p.key IS NOT DISTINCT FROM t.key
 """

@@ -10,9 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tabletext.functions.json_members import member_rows
 from tabletext.operators import approx, people
 from tabletext.operators.ordering import number_rows
 from tabletext.session import cut_lineage, new_output_path, new_table_name, read_table
+from tabletext.sources import id_register
 from tabletext.sources.files import (
     read_csv_lines,
     read_json_lines,
@@ -316,3 +318,42 @@ PEOPLE_OLDEST_K_SQL = JSON_TRIAGE_CTE + """
 SELECT row_number() OVER (ORDER BY age DESC, name ASC NULLS FIRST)::BIGINT AS pos, age, name
 FROM people WHERE age IS NOT NULL ORDER BY age DESC, name ASC NULLS FIRST LIMIT 3
 """
+
+
+def json_object_fields(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every top-level field of every JSON object, with its value by kind; bad lines give no row."""
+    return member_rows(_json(spark, base_dir), "raw", keep=["file_path", "line_no"])
+
+
+def json_field_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The fields that the JSON objects hold, at any depth, with the type that fits all values of each."""
+    return people.field_profile(_json(spark, base_dir))
+
+
+def register_people(lines: DataFrame, register_path: str) -> DataFrame:
+    """Give every distinct person of delivered JSON lines a lasting number; returns the whole register.
+
+    A person is known by name and age. New people get the next numbers, in order
+    of the day they were first delivered, and known people keep theirs. Any number
+    of days may be delivered at once, as long as no later one came before.
+    """
+    day = F.col("arrived_at").cast("date")
+    found = people.triage(lines.withColumn("day", day), keep=["day"]).filter(F.col("status") == "object")
+    first = found.groupBy("name", "age").agg(F.min("day").alias("first_day"))
+    register = id_register.register_rows(first, register_path, "person_id", ["name", "age"], [F.col("first_day").asc()])
+    return register.select("person_id", "name", "age", "first_day")
+
+
+def people_over_age_by_function(spark: SparkSession, base_dir: str, bound: int = 20, name_part: str = "") -> DataFrame:
+    """People older than `bound` whose name contains `name_part`, by a SQL table function.
+
+    Both values are bound as arguments and never become part of the statement,
+    so quotes in them do no harm. The function lasts as long as the session.
+    """
+    view, function = new_table_name("people"), new_table_name("people_over")
+    _people(spark, base_dir).createOrReplaceTempView(view)
+    spark.sql(
+        f"CREATE TEMPORARY FUNCTION {function}(bound BIGINT, part STRING) RETURNS TABLE (age BIGINT, name STRING) "
+        f"RETURN SELECT age, name FROM {view} WHERE age > bound AND (part = '' OR contains(name, part))"
+    )
+    return spark.sql(f"SELECT age, name FROM {function}(:bound, :part)", args={"bound": bound, "part": name_part})

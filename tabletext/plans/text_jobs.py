@@ -12,11 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabletext.functions.text import space_tokens
+from tabletext.functions.text import space_tokens, space_words
 from tabletext.operators import approx, words
 from tabletext.operators.ordering import number_rows
+from tabletext.operators.vocabulary_log import add_days, growth
 from tabletext.session import cut_lineage, new_output_path, read_table
-from tabletext.sources.files import read_parquet, read_text_lines, write_parquet, write_text
+from tabletext.sources.files import read_numbered_lines, read_parquet, read_text_lines, write_parquet, write_text
 
 
 def _lines(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -255,3 +256,38 @@ def approx_distinct_words_per_file(spark: SparkSession, base_dir: str) -> DataFr
 def approx_top_words(spark: SparkSession, base_dir: str, min_share: float = 0.001) -> DataFrame:
     """Words making up at least `min_share` of all words, with their shares."""
     return approx.frequent_words(_lines(spark, base_dir), min_share)
+
+
+def text_files_numbered(spark: SparkSession, folder: str, name_column: str | None = None) -> DataFrame:
+    """Every line of a folder of text files with its file and exact number (see `read_numbered_lines`)."""
+    return read_numbered_lines(spark, folder, name_column)
+
+
+TEXT_FILES_NUMBERED_SQL = r"""
+WITH whole AS (SELECT file_path, string_agg(line || chr(10), '' ORDER BY line_no, encode(line)) AS text
+               FROM text_lines GROUP BY file_path),
+split AS (SELECT file_path, regexp_split_to_array(regexp_replace(text, '\r\n|\r|\n', chr(10), 'g'), '\n') AS lines FROM whole)
+SELECT file_path, i AS line_no, lines[i] AS line
+FROM (SELECT file_path, lines, unnest(range(1, len(lines))) AS i FROM split)
+"""
+
+
+def add_vocabulary_days(lines: DataFrame, log_path: str) -> DataFrame:
+    """Add the days of arrived lines to a stored log of word sketches; returns the distinct words by day.
+
+    `n_day` is the estimated number of distinct words of a day's lines, `n_total`
+    that of all lines up to then. Words are split at single spaces, without empty
+    ones. Lines of earlier days are not read again.
+    """
+    day = F.col("arrived_at").cast("date")
+    return growth(add_days(lines.select(day.alias("day"), F.explode_outer(space_words("line")).alias("word")), log_path))
+
+
+VOCABULARY_GROWTH_SQL = """
+WITH w AS (SELECT arrived_at::DATE AS day, unnest(list_filter(string_split(line, ' '), lambda x: x <> '')) AS word FROM text_lines),
+first AS (SELECT word, min(day) AS day FROM w GROUP BY word),
+days AS (SELECT DISTINCT arrived_at::DATE AS day FROM text_lines)
+SELECT day, (SELECT count(DISTINCT word) FROM w WHERE w.day = days.day)::DOUBLE AS n_day,
+       (SELECT count(*) FROM first WHERE first.day <= days.day)::DOUBLE AS n_total
+FROM days
+"""

@@ -8,6 +8,9 @@ a table created again starts in a folder of its own. Writes are bulk appends of
 DataFrames; a write holding a cell of an undeclared table or family is rejected
 before anything is stored.
 
+Cells lie in buckets by row key, sorted within each file. Reading rows by key, or
+grouping by row, then moves no cells between tasks.
+
 Table names follow the catalog's rules: letters, digits and underscores, with
 case ignored.
 """
@@ -23,6 +26,8 @@ from tabletext.operators.cells import CELL_COLUMNS
 from tabletext.session import new_output_path
 
 _SCHEMA = "row_key BINARY, family STRING, qualifier STRING, value BINARY, version BIGINT"
+#: Buckets of a table, unless it is declared with another number.
+BUCKETS = 64
 _STORED = ["row_key", "family", "qualifier", "value", "version"]
 
 
@@ -30,9 +35,13 @@ class UndeclaredFamilyError(ValueError):
     """A write held cells of a column family its table does not declare."""
 
 
-def _properties(table_families: list[str]) -> str:
+def _properties(table_families: list[str], buckets: int) -> str:
     text = json.dumps(sorted(set(table_families))).replace("\\", "\\\\").replace("'", "\\'")
-    return f"('families' = '{text}')"
+    return f"('families' = '{text}', 'buckets' = '{buckets}')"
+
+
+def _buckets(spark: SparkSession, store: str, table: str) -> int:
+    return int(spark.sql(f"SHOW TBLPROPERTIES {store}.`{table}` ('buckets')").first()["value"])
 
 
 def create_store(spark: SparkSession, store: str, location: str | None = None) -> None:
@@ -60,16 +69,25 @@ def cells(spark: SparkSession, store: str) -> DataFrame:
     return found.select(*CELL_COLUMNS)
 
 
-def declare(spark: SparkSession, store: str, table: str, table_families: list[str]) -> None:
-    """Create a table with its families, or add families to an existing one."""
+def table_cells(spark: SparkSession, store: str, table: str) -> DataFrame:
+    """The cells of one table, in buckets of row keys, so that work by row needs no shuffle."""
+    return spark.table(f"{store}.`{table}`").select(*_STORED)
+
+
+def declare(spark: SparkSession, store: str, table: str, table_families: list[str], buckets: int = BUCKETS) -> None:
+    """Create a table with its families, or add families to an existing one.
+
+    Choose `buckets` so that one holds a few hundred megabytes; it stays as it is.
+    """
     if table.lower() in tables(spark, store):
         both = families(spark, store, table) + table_families
-        spark.sql(f"ALTER TABLE {store}.`{table}` SET TBLPROPERTIES {_properties(both)}")
+        spark.sql(f"ALTER TABLE {store}.`{table}` SET TBLPROPERTIES {_properties(both, _buckets(spark, store, table))}")
     else:
         folder = new_output_path(spark, f"{store}-{table}")
         spark.sql(
             f"CREATE TABLE {store}.`{table}` ({_SCHEMA}) USING parquet "
-            f"LOCATION '{folder}' TBLPROPERTIES {_properties(table_families)}"
+            f"CLUSTERED BY (row_key) SORTED BY (row_key) INTO {buckets} BUCKETS "
+            f"LOCATION '{folder}' TBLPROPERTIES {_properties(table_families, buckets)}"
         )
 
 
@@ -77,7 +95,9 @@ def load_unchecked(spark: SparkSession, store: str, cell_rows: DataFrame) -> Non
     """Bulk-append cells as they are (families unchecked), to restore a store's content."""
     for row in cell_rows.select("table_name").distinct().collect():
         own = cell_rows.filter(F.col("table_name") == row["table_name"]).select(*_STORED)
-        own.write.insertInto(f"{store}.`{row['table_name']}`")
+        # One file for each bucket, however many tasks the cells come from.
+        parted = own.repartition(_buckets(spark, store, row["table_name"]), "row_key")
+        parted.write.insertInto(f"{store}.`{row['table_name']}`")
 
 
 def put(spark: SparkSession, store: str, cell_rows: DataFrame) -> None:

@@ -7,9 +7,10 @@ the caller has one, so no inference pass reads the data twice.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tabletext.session import new_output_path
 from tabletext.sources import paths
 
 
@@ -92,3 +93,50 @@ def read_csv_lines(spark: SparkSession, path: str, n_fields: int = 2) -> DataFra
     # A null value that is no text keeps empty fields (null) apart from quoted empty ones.
     records = reader.option("lineSep", "\n").option("nullValue", "\uffff").csv(path)
     return records.select(csv_record(names).alias("line"))
+
+
+def write_text_files(df: DataFrame, path: str, name_column: str, order: list[str], column: str) -> None:
+    """Write one text file for each value of `name_column`, its lines in `order`, each followed by a line feed.
+
+    Files lie in folders `<name_column>=<value>`. A file is written by one task.
+    """
+    _refuse_existing(df.sparkSession, path)
+    rows = df.repartition(name_column).sortWithinPartitions(name_column, *order)
+    rows.select(name_column, F.col(column).alias("value")).write.mode("errorifexists").partitionBy(name_column).text(path)
+
+
+def read_numbered_lines(spark: SparkSession, path: str, name_column: str | None = None) -> DataFrame:
+    """`(file_path, line_no, line)`: every line of the text files under `path` with its number in its file, from 1.
+
+    A line ends at a line feed, a carriage return or both; an end of line at the
+    end of a file starts no further line. Large files are read in several blocks,
+    each by a task of its own. Lines are numbered within their block as they are
+    read, and the lines of the blocks before are added. They are stored in
+    between, so that both steps see the same blocks.
+
+    `file_path` is the file's own path or, where `write_text_files` wrote the
+    files, the value that `name_column` names them by.
+    """
+    reader = spark.read
+    if name_column is not None:
+        reader = reader.schema(f"value string, `{name_column}` string")
+    # The path comes as an URI, where a plus sign stands for itself.
+    own_path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    read = reader.text(path).select(
+        (F.col(name_column) if name_column else own_path).alias("file_path"),
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("place"),
+        F.col("value").alias("line"),
+    )
+    stored = new_output_path(spark, "lines_by_block")
+    write_parquet(read, stored)
+    lines = read_parquet(spark, stored)
+    before = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = lines.groupBy("file", "block").agg(F.count(F.lit(1)).alias("n"), F.min("place").alias("first"))
+    # One row for each block; stored, so that the planner knows its size before it picks a join.
+    starts = new_output_path(spark, "block_starts")
+    write_parquet(blocks.withColumn("before", F.coalesce(F.sum("n").over(before), F.lit(0))), starts)
+    return lines.join(read_parquet(spark, starts), ["file", "block"]).select(
+        "file_path", (F.col("before") + F.col("place") - F.col("first") + 1).alias("line_no"), "line"
+    )
