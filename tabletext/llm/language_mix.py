@@ -8,7 +8,7 @@ the likelihood they add is worth less than the penalty for one more language.
 
 Defined results: a null text, or one without a letter, is `und` with score 0;
 ties go to the language that comes first in the alphabet; with no labelled text
-every text is `und`; rows with equal ids are judged one by one.
+every text is `und`; rows with equal ids, or with none, are judged one by one.
 """
 
 from __future__ import annotations
@@ -28,8 +28,6 @@ from tabletext.session import read_table
 
 #: Counters that trigrams are hashed into.
 BUCKETS = 1 << 14
-#: Languages that a text's mixture starts from: those that fit the whole text best.
-MAX_MIXED = 8
 ROUNDS = 6
 UNDETERMINED = "und"
 
@@ -61,6 +59,14 @@ class TrigramModel:
     languages: list[str]
     log_p: np.ndarray
 
+    def with_noise(self) -> TrigramModel:
+        """The same model with one more language, `und`, in which all trigrams are as likely.
+
+        It takes the texts that are unlike every learned language.
+        """
+        noise = np.full((1, BUCKETS), -np.log(BUCKETS))
+        return TrigramModel([*self.languages, UNDETERMINED], np.vstack([self.log_p, noise]))
+
     def mixtures(self, texts: pa.Array) -> np.ndarray:
         """Proportion of each language in each text."""
         words, offsets = _split(texts)
@@ -71,16 +77,13 @@ class TrigramModel:
             # Each byte is in three trigrams, so a third of the sum is a word's share of the evidence.
             fit[:, k] = (sums[words.ends] - sums[words.starts]) / 3
         rows = words.row_of
-        whole = _by_text(fit, words.rows)
-        active = np.zeros((n_rows, n_lang), bool)
-        best = np.argsort(-whole, axis=1, kind="stable")[:, :MAX_MIXED]
-        np.put_along_axis(active, best, True, axis=1)
+        active = np.ones((n_rows, n_lang), bool)
         fit = np.exp(fit - fit.max(axis=1, keepdims=True, initial=-np.inf))
 
         parts, score = _maximised(fit, words.rows, rows, active)
         penalty = np.log(np.maximum(np.diff(words.rows), 2)) / 2 + 1
         open_rows = np.ones(n_rows, bool)
-        for _ in range(min(n_lang, MAX_MIXED) - 1):
+        for _ in range(n_lang - 1):
             least = np.where(active, parts, np.inf).argmin(axis=1)
             fewer = active.copy()
             fewer[np.arange(n_rows), least] = False
