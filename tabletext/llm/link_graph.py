@@ -34,7 +34,10 @@ RULES = [
 ]
 DAMPING = 0.85
 DOUBT = 0.4
-ROUNDS = 8
+#: Rounds between two looks at the ranks.
+ROUNDS = 4
+#: Ranks have settled once none changes by more than this part of the rank of the host's pages.
+SETTLED = 1e-3
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -99,33 +102,25 @@ def with_unseen(hosts: DataFrame, links: DataFrame, edges: DataFrame, rules: lis
 def spread(hosts: DataFrame, edges: DataFrame, seeds: list[str]) -> DataFrame:
     """Personalised PageRank for several seed columns of `hosts` at once.
 
-    What a host without links has stays with it. Returns `host` and the ranks,
-    under the names of the seed columns.
+    What a host without links has stays with it. Rounds go on until the ranks have
+    settled, measured against those of the first column. Returns `host` and the
+    ranks, under the names of the seed columns.
     """
-    linking = edges.select(F.col("src").alias("host")).distinct().withColumn("links", F.lit(True))
-    base = hosts.select("host", *[F.col(s).alias(f"{s}_0") for s in seeds]).join(linking, "host", "left")
-    base = stored(base, "host-seeds")
+    idle = hosts.join(edges, F.col("host") == F.col("src"), "left_anti").select("host", "host", F.lit(1.0))
+    edges = stored(edges.select("src", "dst", "weight").union(idle), "all-edges")
+    base = stored(hosts.select("host", *[F.col(s).alias(f"{s}_0") for s in seeds]), "host-seeds")
     ranks = base.select("host", *[F.col(f"{s}_0").alias(s) for s in seeds])
-    for _ in range(ROUNDS):
-        sent = edges.join(ranks, edges["src"] == ranks["host"]).groupBy("dst").agg(
-            *[F.sum(F.col(s) * F.col("weight")).alias(f"{s}_in") for s in seeds]
-        )
-        both = base.join(ranks, "host").join(sent, F.col("host") == F.col("dst"), "left")
-        stay = F.when(F.col("links"), 0.0)
-        ranks = stored(
-            both.select(
-                "host",
-                *[
-                    (
-                        (1 - DAMPING) * F.col(f"{s}_0")
-                        + DAMPING * (F.coalesce(f"{s}_in", F.lit(0.0)) + F.coalesce(stay, F.col(s)))
-                    ).alias(s)
-                    for s in seeds
-                ],
-            ),
-            "host-ranks",
-        )
-    return ranks
+    while True:
+        before = ranks.select("host", *[F.col(s).alias(f"{s}_old") for s in seeds])
+        for _ in range(ROUNDS):
+            sums = [F.sum(F.col(s) * F.col("weight")).alias(s) for s in seeds]
+            sent = edges.join(ranks, F.col("src") == F.col("host")).groupBy("dst").agg(*sums)
+            new = [((1 - DAMPING) * F.col(f"{s}_0") + DAMPING * F.coalesce(s, F.lit(0.0))).alias(s) for s in seeds]
+            ranks = base.join(sent, F.col("host") == F.col("dst"), "left").select("host", *new)
+        ranks = stored(ranks, "host-ranks")
+        moved = [F.abs(F.col(s) - F.col(f"{s}_old")) > SETTLED * F.col(seeds[0]) for s in seeds]
+        if ranks.join(before, "host").filter(moved[0] | moved[-1]).isEmpty():
+            return ranks
 
 
 def judge_pages(pages: DataFrame, rules: list[tuple[str, str, str]] = RULES) -> DataFrame:
