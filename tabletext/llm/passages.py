@@ -209,13 +209,14 @@ def cut_repeated_passages(docs: DataFrame, full_bytes: int = FULL_BYTES) -> Data
         for block in blocks(batches, "text"):
             words = split_words(block.column("text"), BLANK_SEPARATED)
             spans = block.column("spans")
-            base = words.rows[pa.compute.list_parent_indices(spans).to_numpy()]
+            row = pa.compute.list_parent_indices(spans).to_numpy()
+            base, end = words.rows[row], words.rows[row + 1]
             flat = pa.compute.list_flatten(spans)
             first, last = (pa.compute.struct_field(flat, i).to_numpy() for i in (0, 1))
             depth = np.zeros(len(words.starts) + 1, np.int64)
-            # Rows with one id but shorter texts may lack some of the places.
-            np.add.at(depth, np.minimum(base + first, len(words.starts)), 1)
-            np.add.at(depth, np.minimum(base + last + WINDOW, len(words.starts)), -1)
+            # A row with the same id but a shorter text lacks some of the places.
+            np.add.at(depth, np.minimum(base + first, end), 1)
+            np.add.at(depth, np.minimum(base + last + WINDOW, end), -1)
             stays = np.cumsum(depth)[:-1] == 0
             kept_before = np.concatenate([[0], np.cumsum(stays)])
             rows = kept_before[words.rows]
