@@ -11,7 +11,7 @@ larger benchmark fills it further, which costs time but changes no result.
 
 Defined results: null texts and texts without words have no words and no hits;
 items without id or words are ignored, repeated items count once; an item of
-fewer than 13 words is one window; rows with one id are judged as one document.
+fewer than 13 words is one window; rows with one id are judged as one document, rows without an id one by one.
 """
 
 from __future__ import annotations
@@ -20,12 +20,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabletext.llm.frames import stored
 from tabletext.llm.words import (
     ALPHANUMERIC,
+    Words,
     blocks,
     joined_words,
     mixed,
@@ -91,27 +93,32 @@ class ShingleFilter:
         self.bitmap[found["word"].to_numpy()] = found["bits"].to_numpy().view(np.uint64)
         self.sizes = sorted(r["size"] for r in shingles.select("size").distinct().collect())
 
-    def find(self, words, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Places (first word) and hashes of the shingles that are in the bitmap."""
-        places, values = [np.empty(0, np.int64)], [np.empty(0, np.uint64)]
-        for size in self.sizes:
-            at = run_starts(words, size)
-            value = run_hashes(hashes, size)[at]
-            bit = value >> np.uint64(64 - BITMAP)
-            hit = (self.bitmap[bit >> np.uint64(6)] >> (bit & np.uint64(63))) & np.uint64(1) == 1
-            places.append(at[hit])
-            values.append(value[hit])
-        return np.concatenate(places), np.concatenate(values)
+    def shared(self, spark: SparkSession) -> Broadcast:
+        """Bitmap and sizes for every task, as plain values that need no code to read."""
+        return spark.sparkContext.broadcast((self.bitmap, self.sizes))
+
+
+def find_shingles(bitmap: np.ndarray, sizes: list[int], words: Words, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places (first word) and hashes of the shingles that are in the bitmap."""
+    places, values = [np.empty(0, np.int64)], [np.empty(0, np.uint64)]
+    for size in sizes:
+        at = run_starts(words, size)
+        value = run_hashes(hashes, size)[at]
+        bit = value >> np.uint64(64 - BITMAP)
+        hit = (bitmap[bit >> np.uint64(6)] >> (bit & np.uint64(63))) & np.uint64(1) == 1
+        places.append(at[hit])
+        values.append(value[hit])
+    return np.concatenate(places), np.concatenate(values)
 
 
 def shingle_counts(docs: DataFrame, wanted: ShingleFilter) -> DataFrame:
     """How often each wanted shingle occurs in all documents."""
-    shared = docs.sparkSession.sparkContext.broadcast(wanted)
+    shared = wanted.shared(docs.sparkSession)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, "text"):
             words = split_words(block.column("text"), ALPHANUMERIC)
-            _, found = shared.value.find(words, word_hashes(words, fold_case=True))
+            _, found = find_shingles(*shared.value, words, word_hashes(words, fold_case=True))
             values, n = np.unique(found, return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(values.view(np.int64)), pa.array(n, pa.int64())], ["shingle", "n"])
 
@@ -120,12 +127,12 @@ def shingle_counts(docs: DataFrame, wanted: ShingleFilter) -> DataFrame:
 
 def _candidates(docs: DataFrame, wanted: ShingleFilter) -> DataFrame:
     """Finds of wanted shingles with the words around them; each document also has a row without a find."""
-    shared = docs.sparkSession.sparkContext.broadcast(wanted)
+    shared = wanted.shared(docs.sparkSession)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, "text"):
             words = split_words(block.column("text"), ALPHANUMERIC)
-            places, values = shared.value.find(words, word_hashes(words, fold_case=True))
+            places, values = find_shingles(*shared.value, words, word_hashes(words, fold_case=True))
             row = np.searchsorted(words.rows, places, side="right") - 1
             low = np.maximum(places - WINDOW + 1, words.rows[row])
             high = np.minimum(places + WINDOW, words.rows[row + 1])
@@ -135,6 +142,7 @@ def _candidates(docs: DataFrame, wanted: ShingleFilter) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [
                     block.column("doc_id").take(pa.array(np.concatenate([every, row]))),
+                    block.column("row").take(pa.array(np.concatenate([every, row]))),
                     pa.array(np.diff(words.rows)[np.concatenate([every, row])], pa.int64()),
                     # The rows without a find get spread-out keys, so that no task gets them all.
                     pa.array(np.concatenate([mixed(every.astype(np.uint64)), values]).view(np.int64)),
@@ -142,12 +150,14 @@ def _candidates(docs: DataFrame, wanted: ShingleFilter) -> DataFrame:
                     pa.array(np.concatenate([every * 0, places - low]), pa.int32()),
                     pa.concat_arrays([pa.nulls(n, pa.string()), around]),
                 ],
-                ["doc_id", "n_words", "shingle", "at", "before", "around"],
+                ["doc_id", "row", "n_words", "shingle", "at", "before", "around"],
             )
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    schema = f"doc_id {id_type}, n_words bigint, shingle bigint, at bigint, before int, around string"
-    return docs.select("doc_id", "text").mapInArrow(search, schema)
+    schema = f"doc_id {id_type}, row bigint, n_words bigint, shingle bigint, at bigint, before int, around string"
+    # Rows without an id are told apart by their place.
+    row = F.when(F.col("doc_id").isNull(), F.monotonically_increasing_id())
+    return docs.select("doc_id", row.alias("row"), "text").mapInArrow(search, schema)
 
 
 def covered(spans: Column) -> Column:
@@ -178,11 +188,10 @@ def benchmark_hits(docs: DataFrame, items: DataFrame) -> DataFrame:
     room = (first >= 0) & (first + F.col("length") <= F.size(around))
     same = F.when(room, F.array_join(F.slice(around, F.greatest(first, F.lit(0)) + 1, F.col("length")), " ") == F.col("window"))
     span = F.struct((F.col("at") - F.col("place")).alias("start"), F.col("length").cast("long").alias("length"))
-    return found.select("doc_id", "n_words", F.when(same, span).alias("span"), F.when(same, F.col("item_id")).alias("item_id")).groupBy(
-        "doc_id"
-    ).agg(
+    hits = found.select("doc_id", "row", "n_words", F.when(same, span).alias("span"), F.when(same, F.col("item_id")).alias("item_id"))
+    return hits.groupBy("doc_id", "row").agg(
         F.max("n_words").alias("n_words"), covered(F.collect_set("span")).alias("n_hit"), F.collect_set("item_id").alias("items")
-    )
+    ).drop("row")
 
 
 #: A document is contaminated if benchmark windows cover at least one in so many of its words.
