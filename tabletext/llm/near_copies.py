@@ -264,6 +264,13 @@ def _joined_in_buckets(members: DataFrame, nodes: DataFrame, texts: DataFrame, f
     return stored(links.distinct(), "bucket-links")
 
 
+def _texts_of_one_id(base: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links (`a`, `b`) between the nodes of the texts that stand under one id."""
+    several = base.groupBy("doc_id").agg(F.min("print").alias("least"), F.max("print").alias("most")).filter("doc_id is not null and least < most")
+    held = base.join(several.select("doc_id"), "doc_id", "left_semi").join(sets, "print").select("doc_id", "node").distinct()
+    return held.join(held.groupBy("doc_id").agg(F.min("node").alias("b")), "doc_id").select(F.col("node").alias("a"), "b")
+
+
 def near_copies(docs: DataFrame, percent: int = 80) -> DataFrame:
     """`doc_id`, `n_shingles` and `component_id` (smallest id that links lead to) of every document."""
     base = stored(sketched(docs), "sketches")
@@ -285,7 +292,7 @@ def near_copies(docs: DataFrame, percent: int = 80) -> DataFrame:
     pairs = members.filter("node != first").select(F.col("first").alias("a"), F.col("node").alias("b")).distinct()
     links = _linked(pairs, nodes, texts, percent)
     new = _joined_in_buckets(members, nodes, texts, connected_components(links), percent)
-    found = connected_components(links.union(new))
+    found = connected_components(links.union(new).union(_texts_of_one_id(base, sets)))
     label = F.coalesce("component", "node", "doc_id")
     return base.select("doc_id", "n_shingles", "print").join(sets, "print", "left").join(found, "node", "left").select(
         "doc_id", "n_shingles", label.alias("component_id")
