@@ -7,7 +7,7 @@ after a lost executor, repeats the same documents. Copies are then shuffled
 over the whole data set.
 
 Defined results: a null source is a source of its own; rows with the same id
-get the same count; a source without a rate is left out; an empty table gives
+get the same count, and so do equal rows without an id; a source without a rate is left out; an empty table gives
 an empty table.
 """
 
@@ -73,15 +73,17 @@ def replicate(
         rates.filter("rate > 0").select(F.col("source").alias(rate_source), poisson_cdf(F.col("rate")).alias(cdf)),
         "source-rates",
     )
-    drawn = unit_interval(F.lit(seed), F.col(id_col))
+    # Null where there is an id, and then without effect on a hash.
+    content = F.when(F.col(id_col).isNull(), F.xxhash64(*[F.col(f"`{c}`") for c in docs.columns]))
+    drawn = unit_interval(F.lit(seed), F.col(id_col), content)
     copies = F.size(F.filter(F.col(cdf), lambda p: p <= drawn))
     return (
         docs.join(table, docs[source_col].eqNullSafe(table[rate_source]))
         .withColumn(copy, copies)
         .filter(F.col(copy) > 0)
         .select(*docs.columns, F.explode(F.sequence(F.lit(1), F.col(copy))).alias(copy))
-        .repartition(F.xxhash64(F.lit(seed), id_col, copy))
-        .sortWithinPartitions(F.xxhash64(F.lit(seed + 1), id_col, copy))
+        .repartition(F.xxhash64(F.lit(seed), id_col, content, copy))
+        .sortWithinPartitions(F.xxhash64(F.lit(seed + 1), id_col, content, copy))
     )
 
 

@@ -1,9 +1,12 @@
-"""Format pairs of a chosen and a rejected conversation for preference training.
+r"""Format pairs of a chosen and a rejected conversation for preference training.
 
 The turns that both conversations begin with are rendered once, as the prompt.
 What follows becomes two completions, each with a mask: the spans of characters
 that the model wrote and is trained on (the assistant's text and its end mark).
 
+Markers that stand in a role or text are escaped by a backslash (`<\|user|\>`), so no
+text can pass for a turn; taking one backslash from each brings the text back.
+
 Defined results: turns are equal if role and text are, nulls being equal to each
 other; a null role is rendered as an empty one and null text as empty text; a
 conversation that goes on for no turn after the prompt has an empty completion;
@@ -27,12 +30,18 @@ def common_turns(chosen: Column, rejected: Column) -> Column:
     return F.when(differs > 0, differs - 1).otherwise(shorter).cast("int")
 
 
+def _escaped(text: Column) -> Column:
+    """Put a backslash into every opening or closing marker, and one more into those that have some."""
+    opened = F.regexp_replace(F.coalesce(text, F.lit("")), r"<(\\*)\|", r"<\\$1|")
+    return F.regexp_replace(opened, r"\|(\\*)>", r"|\\$1>")
+
+
 def _header(turn: Column) -> Column:
-    return F.concat(F.lit(OPEN), F.coalesce(turn["role"], F.lit("")), F.lit(MIDDLE))
+    return F.concat(F.lit(OPEN), _escaped(turn["role"]), F.lit(MIDDLE))
 
 
 def _body(turn: Column) -> Column:
-    return F.concat(F.coalesce(turn["text"], F.lit("")), F.lit(CLOSE))
+    return F.concat(_escaped(turn["text"]), F.lit(CLOSE))
 
 
 def rendered(turns: Column) -> Column:

@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import os
 import random
+import subprocess
+import sys
+from pathlib import Path
 
 import plain
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -164,6 +169,59 @@ def test_languages_and_mixtures(spark):
     assert out[103]["lang_pred"] == "xc" and abs(out[103]["score_"] - 0.7) < 0.05
 
 
+def test_a_language_is_found_among_many_relatives(spark):
+    """Nine learned languages resemble the first; another makes up 30 % of the text."""
+    rng = random.Random(4)
+
+    def text(letters: str, n: int) -> str:
+        return " ".join("".join(rng.choice(letters) for _ in range(5)) for _ in range(n))
+
+    alphabets = {f"a{i}": "abcdef" + "ghijklmno"[i - 1 : i] for i in range(10)} | {"z": "tuvwxyz"}
+    rows = [(text(letters, 300), lang) for lang, letters in alphabets.items() for _ in range(3)]
+    model = language_mix.fit_languages(spark.createDataFrame(rows, "text string, lang string"))
+    parts = model.mixtures(pa.array([text("abcdef", 700) + " " + text("tuvwxyz", 300)]))[0]
+    assert abs(parts[model.languages.index("z")] - 0.3) < 0.05
+
+
+def test_rows_with_one_id_or_none(spark):
+    """Equal ids join texts, never cut those of others, and rows without an id stay apart."""
+    rng = random.Random(9)
+    a, b, c, d = (" ".join(f"w{rng.randint(0, 9999)}" for _ in range(100)) for _ in range(4))
+    schema = "doc_id long, text string"
+    twice = spark.createDataFrame([(2, a), (3, b), (5, a), (5, b), (7, c), (None, a), (None, None)], schema)
+    groups = {(r["doc_id"], r["component_id"]) for r in near_copies.near_copies(twice).filter("doc_id is not null").collect()}
+    assert groups == {(2, 2), (3, 2), (5, 2), (7, 7)}
+
+    passage = " ".join(a.split()[:30])
+    rows = [(1, passage), (4, f"{b} {passage}"), (4, "short text"), (6, c), (8, d), (None, a), (None, a)]
+    cut = passages.cut_repeated_passages(spark.createDataFrame(rows, schema).coalesce(1)).collect()
+    assert sorted((r["doc_id"] or 0, r["n_removed"]) for r in cut) == [(0, 0), (0, 0), (1, 0), (4, 0), (4, 30), (6, 0), (8, 0)]
+
+    items = spark.createDataFrame([(1, passage)], "item_id int, text string")
+    hits = contamination.benchmark_hits(spark.createDataFrame([(None, a), (None, b), (None, None), (1, a), (1, b)], schema), items)
+    assert sorted((r["doc_id"] or 0, r["n_words"], r["n_hit"]) for r in hits.collect()) == [(0, 0, 0), (0, 100, 0), (0, 100, 30), (1, 100, 30)]
+
+    many = spark.range(4000).selectExpr("cast(null as long) as doc_id", "concat('t', id) as text", "'s' as source")
+    rates = spark.createDataFrame([("s", 0.4)], "source string, rate double")
+    assert abs(mixture.replicate(many, rates).count() / 4000 - 0.4) < 0.05
+
+
+def test_workers_need_no_package(tmp_path):
+    """Benchmark passages are found where only Spark's driver can import the package."""
+    script = f"""
+import sys
+sys.path.insert(0, {str(Path(contamination.__file__).parents[2])!r})
+from tabletext.llm import contamination
+from tabletext.session import build_session
+spark = build_session("local[1]", "no-package", 1)
+docs = spark.createDataFrame([(1, "a b c d e")], "doc_id int, text string")
+print("hit", contamination.benchmark_hits(docs, docs.selectExpr("doc_id as item_id", "text")).first()["n_hit"])
+"""
+    clean = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
+    done = subprocess.run([sys.executable, "-c", script], cwd=tmp_path, env=clean, capture_output=True, text=True, timeout=300, check=False)
+    assert "hit 5" in done.stdout, done.stderr[-2000:]
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     items = spark.createDataFrame([], "item_id int, text string")
