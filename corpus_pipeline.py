@@ -22,8 +22,12 @@ SHARDS = 24
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose language can be told; the labels in `lang` teach the model."""
-    judged = with_languages(docs, fit_languages(docs))
+    """Documents that are mostly in languages which the labels in `lang` teach.
+
+    Texts without a letter go, and so do those that trigrams drawn at random would
+    explain better than any mixture of the learned languages.
+    """
+    judged = with_languages(docs, fit_languages(docs).with_noise())
     language = judged.columns[len(docs.columns)]
     return judged.filter(F.col(language) != UNDETERMINED).select(*docs.columns)
 
