@@ -6,8 +6,9 @@ enough: the one that is rarest in the documents. Documents are searched for
 these shingles only. Each find is joined with the windows of its shingle, must
 leave room for the window at its place, and is then compared word by word.
 
-A bitmap of fixed size sorts out most shingles while documents are read; a
-larger benchmark fills it further, which costs time but changes no result.
+A bitmap sorts out most shingles while documents are read. It grows with the
+benchmark up to a fixed size; beyond that it fills further, which costs time but
+changes no result.
 
 Defined results: null texts and texts without words have no words and no hits;
 items without id or words are ignored, repeated items count once; an item of
@@ -41,8 +42,8 @@ from tabletext.session import read_table
 
 WINDOW = 13
 SHINGLE = 3
-#: Bits of the bitmap, as a power of two.
-BITMAP = 24
+#: Fewest and most bits of the bitmap, as powers of two: 2 MB and 128 MB.
+BITMAP = 24, 30
 
 
 def item_windows(items: DataFrame) -> DataFrame:
@@ -84,12 +85,14 @@ class ShingleFilter:
     """A bitmap of shingle hashes and the shingle sizes in use."""
 
     def __init__(self, shingles: DataFrame):
-        bits = F.shiftrightunsigned("shingle", 64 - BITMAP)
-        # At most 2^BITMAP / 64 rows, whatever the benchmark's size.
+        # Sixteen bits for a shingle let few others pass by chance.
+        self.power = min(max(BITMAP[0], (16 * shingles.count()).bit_length()), BITMAP[1])
+        bits = F.shiftrightunsigned("shingle", 64 - self.power)
+        # One row for 64 bits at most, whatever the benchmark's size.
         found = shingles.groupBy(F.shiftright(bits, 6).alias("word")).agg(
             F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(bits, F.lit(64)).cast("int"))).alias("bits")
         ).toArrow()
-        self.bitmap = np.zeros(1 << (BITMAP - 6), np.uint64)
+        self.bitmap = np.zeros(1 << (self.power - 6), np.uint64)
         self.bitmap[found["word"].to_numpy()] = found["bits"].to_numpy().view(np.uint64)
         self.sizes = sorted(r["size"] for r in shingles.select("size").distinct().collect())
 
@@ -101,10 +104,11 @@ class ShingleFilter:
 def find_shingles(bitmap: np.ndarray, sizes: list[int], words: Words, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Places (first word) and hashes of the shingles that are in the bitmap."""
     places, values = [np.empty(0, np.int64)], [np.empty(0, np.uint64)]
+    power = np.uint64(65 - (64 * len(bitmap)).bit_length())
     for size in sizes:
         at = run_starts(words, size)
         value = run_hashes(hashes, size)[at]
-        bit = value >> np.uint64(64 - BITMAP)
+        bit = value >> power
         hit = (bitmap[bit >> np.uint64(6)] >> (bit & np.uint64(63))) & np.uint64(1) == 1
         places.append(at[hit])
         values.append(value[hit])

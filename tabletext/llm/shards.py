@@ -24,6 +24,8 @@ from tabletext.session import read_table
 #: Ranges that the sample cuts the table into (a power of two), and sampled keys for each.
 RANGES = 512
 KEYS_PER_RANGE = 32
+#: Text that one task sorts at most, about.
+PART_BYTES = 1 << 27
 
 
 def splitters(keyed: DataFrame, total: int, ranges: int = RANGES) -> list[tuple]:
@@ -73,7 +75,7 @@ def assign_shards(docs: DataFrame, shards: int, key_col: str, size: Column) -> D
     ranged = range_of(keyed, splitters(keyed, total), "range")
 
     # Overfull ranges are subdivided; a part is what one task sorts.
-    full = 2 * total / RANGES
+    full = min(2 * total / RANGES, PART_BYTES)
     sizes = ranged.groupBy("range").agg(F.sum("size").alias("range_bytes"))
     parts_of = stored(sizes.select("range", F.ceil(F.col("range_bytes") / full).alias("parts")), "range-parts")
     parted = ranged.join(parts_of, "range").withColumn("part", F.pmod(F.xxhash64("tie"), "parts"))
