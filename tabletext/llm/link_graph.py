@@ -19,6 +19,11 @@ no rule and is allowed; repeated pages and links count as often as they occur.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,6 +43,8 @@ DOUBT = 0.4
 ROUNDS = 4
 #: Ranks have settled once none changes by more than this part of the rank of the host's pages.
 SETTLED = 1e-3
+#: Edges up to which one task follows the whole graph, in some tens of megabytes; larger graphs take a join for each round.
+TASK_EDGES = 1_000_000
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -99,6 +106,33 @@ def with_unseen(hosts: DataFrame, links: DataFrame, edges: DataFrame, rules: lis
     return stored(hosts.union(unseen.select("host", pages, *seeds)), "all-hosts")
 
 
+def _settled_in_a_task(base: DataFrame, edges: DataFrame, seeds: list[str]) -> DataFrame:
+    """The ranks of a small graph: the same rounds as in `spread`, on arrays."""
+
+    def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = list(batches)
+        if not parts:
+            return
+        rows = pa.Table.from_batches(parts)
+        is_edge = pc.is_valid(rows["dst"])
+        nodes, links = rows.filter(pc.invert(is_edge)), rows.filter(is_edge)
+        names = nodes["src"].combine_chunks()
+        src, dst = (pc.index_in(links[c], names).to_numpy() for c in ("src", "dst"))
+        weight = links["weight"].to_numpy()
+        start = np.stack([nodes[s].to_numpy() for s in seeds])
+        ranks, moved = start, True
+        while moved:
+            sent = np.stack([np.bincount(dst, r[src] * weight, len(names)) for r in ranks])
+            new = (1 - DAMPING) * start + DAMPING * sent
+            moved = bool((np.abs(new - ranks) > SETTLED * new[0]).any())
+            ranks = new
+        yield pa.RecordBatch.from_arrays([names, *map(pa.array, ranks)], ["host", *seeds])
+
+    nodes = base.select(F.col("host").alias("src"), F.lit(None).cast("string").alias("dst"), F.lit(0.0).alias("weight"), *[F.col(f"{s}_0").alias(s) for s in seeds])
+    rows = nodes.union(edges.select("src", "dst", "weight", *[F.lit(0.0)] * len(seeds))).coalesce(1)
+    return rows.mapInArrow(settle, "host string, " + ", ".join(f"{s} double" for s in seeds))
+
+
 def spread(hosts: DataFrame, edges: DataFrame, seeds: list[str]) -> DataFrame:
     """Personalised PageRank for several seed columns of `hosts` at once.
 
@@ -109,6 +143,8 @@ def spread(hosts: DataFrame, edges: DataFrame, seeds: list[str]) -> DataFrame:
     idle = hosts.join(edges, F.col("host") == F.col("src"), "left_anti").select("host", "host", F.lit(1.0))
     edges = stored(edges.select("src", "dst", "weight").union(idle), "all-edges")
     base = stored(hosts.select("host", *[F.col(s).alias(f"{s}_0") for s in seeds]), "host-seeds")
+    if edges.count() <= TASK_EDGES:
+        return stored(_settled_in_a_task(base, edges, seeds), "host-ranks")
     ranks = base.select("host", *[F.col(f"{s}_0").alias(s) for s in seeds])
     while True:
         before = ranks.select("host", *[F.col(s).alias(f"{s}_old") for s in seeds])

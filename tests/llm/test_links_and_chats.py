@@ -7,6 +7,7 @@ import random
 import re
 
 import corpus_pipeline
+import pytest
 from pyspark.sql import functions as F
 
 from tabletext.llm import link_graph, preferences
@@ -50,8 +51,10 @@ def test_hosts_without_pages_count(spark):
     assert (got[12], got[13], got[14]) == ("block", "block", "allow")
 
 
-def test_distrust_travels_any_distance(spark):
+@pytest.mark.parametrize("task_edges", [link_graph.TASK_EDGES, 0])
+def test_distrust_travels_any_distance(spark, monkeypatch, task_edges):
     """Each of twelve hosts links to the next, and the last one to a blocked host of a thousand pages."""
+    monkeypatch.setattr(link_graph, "TASK_EDGES", task_edges)
     chain = [f"h{i}.com" for i in range(12)] + ["bad.net"]
     pages = [(i, f"http://{a}/", f"<a href='http://{b}/'>x</a>") for i, (a, b) in enumerate(zip(chain, chain[1:], strict=False))]
     pages += [(100 + i, f"http://bad.net/{i}", "") for i in range(1000)] + [(99, "http://other.com/", "")]
