@@ -1,11 +1,12 @@
 """Remove lines that many documents share, against levelled sorted runs of line hashes.
 
-The lines seen so far are kept as runs: Parquet folders sorted by line hash,
-each row a hash with the number of documents that hold the line and the largest
-of their ids. A new batch of documents is merge-anti-joined with the runs, which
-drops the hashes it can add nothing to, and the rest becomes a run of its own.
-When a level has `FANOUT` runs they are compacted into one run of the next
-level, so a lookup reads few runs however many batches have come.
+The lines seen so far are kept as runs: catalog tables in buckets, each sorted by
+line hash, with the number of documents that hold the line and the largest of
+their ids. The lines of a new batch are shuffled once, to the buckets of the runs,
+and merge-anti-joined with one run after another, which neither moves nor sorts
+these. That drops the hashes that change nothing; the rest becomes a new run.
+Two runs of one level are merged, bucket by bucket, into one run of the next, so a
+batch meets few runs however many have come.
 
 Defined results: a null or empty text is one empty line; rows with the same id
 are one document when documents are counted, and each keeps its own row in the
@@ -16,6 +17,8 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from contextlib import contextmanager
+from functools import reduce
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -24,10 +27,10 @@ from pyspark.sql import functions as F
 
 from tabletext.llm.frames import stored
 from tabletext.llm.words import blocks
-from tabletext.session import new_output_path, read_table
+from tabletext.session import new_output_path, new_table_name, read_table
 
 BLANKS = " \t\n\x0b\f\r"
-FANOUT = 4
+_ORDERED = "spark.sql.legacy.bucketedTableScan.outputOrdering"
 
 
 def line_keys(lines: pa.Array) -> pa.Array:
@@ -56,44 +59,69 @@ def long_lines(docs: DataFrame, min_chars: int) -> DataFrame:
 
 
 class LineRuns:
-    """Runs of line hashes in levels, under the session's shared folder."""
+    """Runs of line hashes in levels: bucketed, sorted tables under the session's shared folder."""
 
     def __init__(self, spark: SparkSession, settled_docs: int):
         self.spark = spark
         self.settled_docs = settled_docs
-        self.levels: list[list[str]] = []
-        self.schema = None
+        self.levels: list[str | None] = []
+        # As many as the partitions of a shuffle, so new lines arrive in the order of the runs.
+        self.buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
 
-    def seen(self) -> DataFrame | None:
-        """`line`, `n_docs`, `last_doc` over all runs; None before the first batch."""
-        paths = [p for level in self.levels for p in level]
-        return self._merged(self.spark.read.schema(self.schema).parquet(*paths)) if paths else None
+    def unsettled(self, lines: DataFrame) -> DataFrame:
+        """`line`, `n_docs` and `last_doc` of new lines (`line`, `doc_id`), without those that change nothing.
 
-    @staticmethod
-    def _merged(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("line").agg(F.sum("n_docs").alias("n_docs"), F.max("last_doc").alias("last_doc"))
-
-    def add(self, lines: DataFrame) -> None:
-        """Add the lines (`line`, `doc_id`) of documents that no earlier batch held."""
+        A line changes nothing if a run already has it from enough documents and with as large an id.
+        """
         new = lines.groupBy("line").agg(F.count("doc_id").alias("n_docs"), F.max("doc_id").alias("last_doc"))
-        seen = self.seen()
-        if seen is not None:
-            settled = seen.filter(F.col("n_docs") >= self.settled_docs).select(
-                F.col("line").alias("old_line"), F.col("last_doc").alias("old_last")
-            )
+        for run in filter(None, self.levels):
+            settled = self.spark.table(run).filter(F.col("n_docs") >= self.settled_docs)
+            settled = settled.select(F.col("line").alias("old_line"), F.col("last_doc").alias("old_last")).hint("merge")
             new = new.join(settled, (F.col("line") == F.col("old_line")) & (F.col("last_doc") <= F.col("old_last")), "left_anti")
-        self._write(new, 0)
+        return new
 
-    def _write(self, rows: DataFrame, level: int) -> None:
-        path = new_output_path(self.spark, f"line-run-{level}")
-        rows.repartition("line").sortWithinPartitions("line").write.parquet(path)
-        self.schema = self.schema or rows.schema
-        if level == len(self.levels):
-            self.levels.append([])
-        self.levels[level].append(path)
-        if len(self.levels[level]) == FANOUT:
-            full, self.levels[level] = self.levels[level], []
-            self._write(self._merged(self.spark.read.schema(self.schema).parquet(*full)), level + 1)
+    def add(self, lines: DataFrame) -> None:
+        """Add the lines (`line`, `doc_id`) of documents that no earlier batch held."""
+        with self._in_order():
+            run = self._written(self.unsettled(lines))
+            for level, other in enumerate(self.levels):
+                if other is None:
+                    self.levels[level] = run
+                    return
+                self.levels[level] = None
+                run = self._written(self._merged(other, run))
+            self.levels.append(run)
+
+    def compacted(self) -> DataFrame:
+        """`line`, `n_docs`, `last_doc` over all runs, as one run."""
+        with self._in_order():
+            run = reduce(lambda small, large: self._written(self._merged(small, large)), filter(None, self.levels))
+        self.levels = [None] * (len(self.levels) - 1) + [run]
+        return self.spark.table(run)
+
+    @contextmanager
+    def _in_order(self) -> Iterator[None]:
+        """Lets Spark rely on the order within buckets, so that it merges runs without sorting them again."""
+        before = self.spark.conf.get(_ORDERED)
+        self.spark.conf.set(_ORDERED, "true")
+        try:
+            yield
+        finally:
+            self.spark.conf.set(_ORDERED, before)
+
+    def _merged(self, one: str, other: str) -> DataFrame:
+        """Both runs as one, by a merge join of their buckets."""
+        a, b = self.spark.table(one).alias("a"), self.spark.table(other).alias("b")
+        both = a.join(b.hint("merge"), F.col("a.line") == F.col("b.line"), "full")
+        n_docs = F.coalesce("a.n_docs", F.lit(0)) + F.coalesce("b.n_docs", F.lit(0))
+        last_doc = F.greatest("a.last_doc", "b.last_doc")
+        return both.select(F.coalesce("a.line", "b.line").alias("line"), n_docs.alias("n_docs"), last_doc.alias("last_doc"))
+
+    def _written(self, rows: DataFrame) -> str:
+        run = new_table_name("line_run")
+        table = rows.write.bucketBy(self.buckets, "line").sortBy("line")
+        table.option("path", new_output_path(self.spark, "line-run")).saveAsTable(run)
+        return run
 
 
 def shared_lines(docs: DataFrame, min_docs: int, min_chars: int, batches: int) -> DataFrame:
@@ -102,7 +130,7 @@ def shared_lines(docs: DataFrame, min_docs: int, min_chars: int, batches: int) -
     runs = LineRuns(docs.sparkSession, min_docs)
     for i in range(batches):
         runs.add(lines.filter(F.pmod(F.xxhash64("doc_id"), F.lit(batches)) == i))
-    common = runs.seen().filter(F.col("n_docs") >= min_docs).select("line", "last_doc")
+    common = runs.compacted().filter(F.col("n_docs") >= min_docs).select("line", "last_doc")
     return lines.join(common, "line").filter("doc_id < last_doc").groupBy("doc_id").agg(F.collect_list("line").alias("lines"))
 
 

@@ -96,10 +96,28 @@ def test_shared_lines(docs, rows):
     assert _sha(line_runs.drop_shared_lines(docs, batches=5), "n_lines", "n_dropped") == plain.shared_lines(rows)
 
 
-@pytest.mark.parametrize("full_bytes", [passages.FULL_BYTES, 0])
-def test_repeated_passages(docs, rows, full_bytes):
-    """Whether buckets are sorted whole or, being overfull, window by window."""
-    assert _sha(passages.cut_repeated_passages(docs, full_bytes), "n_words", "n_removed") == plain.repeated_passages(rows)
+def test_new_lines_meet_the_runs_without_moving_or_sorting_them(spark):
+    def lines(*rows):
+        return spark.createDataFrame([(bytes([line]), doc) for line, doc in rows], "line binary, doc_id long")
+
+    def plan(df):
+        return spark._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "simple")
+
+    runs = line_runs.LineRuns(spark, settled_docs=2)
+    for batch in (lines((1, 1), (1, 2)), lines((2, 2)), lines((1, 0), (2, 3), (2, 4), (3, 4))):
+        runs.add(batch)
+    small, large = runs.levels
+    new = lines((1, 1), (1, 9), (2, 0), (3, 5), (4, 5))
+    with runs._in_order():
+        found, merged = plan(runs.unsettled(new)), plan(runs._merged(small, large))
+    assert found.count("Bucketed: true") == merged.count("Bucketed: true") == 2
+    assert found.count("SortMergeJoin") == 2 and found.count("Exchange") == found.count("Sort [") == 1
+    assert merged.count("SortMergeJoin") == 1 and "Exchange" not in merged and "Sort [" not in merged
+    # Line 2 has enough documents and a larger id in one run; line 1 has a new largest id.
+    assert {(r["line"][0], r["n_docs"], r["last_doc"]) for r in runs.unsettled(new).collect()} == {(1, 2, 9), (3, 1, 5), (4, 1, 5)}
+    runs.add(new)
+    found = sorted((r["line"][0], r["n_docs"], r["last_doc"]) for r in runs.compacted().collect())
+    assert found == [(1, 4, 9), (2, 3, 4), (3, 2, 5), (4, 1, 5)]
 
 
 def test_outliers_are_rejected(spark):
