@@ -6,7 +6,7 @@ their ids. The lines of a new batch are shuffled once, to the buckets of the run
 and merge-anti-joined with one run after another, which neither moves nor sorts
 these. That drops the hashes that change nothing; the rest becomes a new run.
 Two runs of one level are merged, bucket by bucket, into one run of the next, so a
-batch meets few runs however many have come.
+batch meets few runs however many have come. The tables stay in the catalog.
 
 Defined results: a null or empty text is one empty line; rows with the same id
 are one document when documents are counted, and each keeps its own row in the
