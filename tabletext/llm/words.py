@@ -20,7 +20,11 @@ BLANK_SEPARATED = np.array([not (b == 0x20 or 0x09 <= b <= 0x0D) for b in range(
 #: Words are runs of ASCII digits, ASCII letters and non-ASCII characters.
 ALPHANUMERIC = np.array([b >= 0x80 or chr(b).isalnum() for b in range(256)])
 
+#: Text whose bytes are worked on one by one at a time, so that a long text takes little more memory than its words.
+PIECE_BYTES = 1 << 18
+
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+_INVERSE = np.uint64(pow(int(_MULTIPLIER), -1, 2**64))
 _BYTE_CODES = np.random.default_rng(20240501).integers(1, 2**63, 256, dtype=np.uint64)
 _FOLDED_CODES = _BYTE_CODES[[b + 32 if 65 <= b <= 90 else b for b in range(256)]]
 
@@ -84,19 +88,38 @@ def mixed(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(31))
 
 
+def _pieces(sizes: np.ndarray) -> Iterator[slice]:
+    """Cut a list of words so that each piece has about `PIECE_BYTES` by `sizes`, or is one word."""
+    total = np.cumsum(sizes)
+    begin = 0
+    while begin < len(total):
+        before = total[begin - 1] if begin else 0
+        end = max(begin + 1, int(np.searchsorted(total, before + PIECE_BYTES, side="right")))
+        yield slice(begin, end)
+        begin = end
+
+
 def word_hashes(words: Words, fold_case: bool = False) -> np.ndarray:
     """A 64-bit hash of each word, equal for equal words in any text; `fold_case` ignores A-Z against a-z."""
-    n = len(words.data) + 1
-    powers = np.full(n, _MULTIPLIER)
+    codes = _FOLDED_CODES if fold_case else _BYTE_CODES
+    out = np.empty(len(words.starts), np.uint64)
+    up, down = np.ones(1, np.uint64), np.ones(1, np.uint64)
+    for piece in _pieces(np.diff(words.starts, append=len(words.data))):
+        starts, ends = words.starts[piece], words.ends[piece]
+        data = words.data[starts[0] : ends[-1]]
+        if len(up) <= len(data):
+            up, down = (_powers(base, len(data) + 1) for base in (_MULTIPLIER, _INVERSE))
+        sums = np.zeros(len(data) + 1, np.uint64)
+        np.cumsum(codes[data] * up[: len(data)], out=sums[1:])
+        out[piece] = mixed((sums[ends - starts[0]] - sums[starts - starts[0]]) * down[starts - starts[0]])
+    return out
+
+
+def _powers(base: np.uint64, n: int) -> np.ndarray:
+    """1, `base`, `base` squared and so on, `n` numbers."""
+    powers = np.full(n, base)
     powers[0] = 1
-    np.multiply.accumulate(powers, out=powers)
-    sums = np.zeros(n, np.uint64)
-    np.cumsum((_FOLDED_CODES if fold_case else _BYTE_CODES)[words.data] * powers[:-1], out=sums[1:])
-    inverse = np.uint64(pow(int(_MULTIPLIER), -1, 2**64))
-    down = np.full(n, inverse)
-    down[0] = 1
-    np.multiply.accumulate(down, out=down)
-    return mixed((sums[words.ends] - sums[words.starts]) * down[words.starts])
+    return np.multiply.accumulate(powers, out=powers)
 
 
 def run_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
@@ -122,18 +145,21 @@ def positions(firsts: np.ndarray, counts: np.ndarray) -> np.ndarray:
 def joined_words(words: Words, firsts: np.ndarray, counts: np.ndarray) -> pa.Array:
     """For each i the `counts[i]` words from `firsts[i]` on, joined by one space."""
     order = positions(firsts, counts)
+    # Each word brings the space after it, except the last word of a string.
     lengths = words.ends[order] - words.starts[order] + 1
-    data = np.append(words.data, np.uint8(0x20))
-    source = positions(words.starts[order], lengths)
-    stops = np.cumsum(lengths)
-    source[stops - 1] = len(words.data)  # the byte after each word becomes a space
-    ends = np.concatenate([[0], np.cumsum(counts)])
-    bounds = np.concatenate([[0], stops])[ends]
-    # Drop the space after the last word of each non-empty string.
-    full = counts > 0
-    keep = np.ones(len(source), bool)
-    keep[bounds[1:][full] - 1] = False
-    offsets = bounds - np.concatenate([[0], np.cumsum(full)])
-    return pa.LargeStringArray.from_buffers(
-        len(firsts), pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(data[source][keep])
-    )
+    ends = np.cumsum(counts)
+    last = np.zeros(len(order), bool)
+    last[ends[counts > 0] - 1] = True
+    stops = np.concatenate([[0], np.cumsum(lengths - last)])
+    data = np.empty(stops[-1], np.uint8)
+    for piece in _pieces(lengths):
+        source = positions(words.starts[order[piece]], lengths[piece])
+        spaces = np.cumsum(lengths[piece]) - 1
+        source[spaces] = 0
+        text = words.data[source]
+        text[spaces] = 0x20
+        keep = np.ones(len(text), bool)
+        keep[spaces[last[piece]]] = False
+        data[stops[piece.start] : stops[piece.stop]] = text[keep]
+    offsets = stops[np.concatenate([[0], ends])].astype(np.int64)
+    return pa.LargeStringArray.from_buffers(len(firsts), pa.py_buffer(offsets), pa.py_buffer(data))
