@@ -14,7 +14,12 @@ apart are compared with each other: first their sketches, which leaves the nodes
 that may have a partner, then the full sets of these. Both happen inside a task,
 which writes no pairs but only as many links as join what belongs together. So
 the rows written grow with the nodes of a bucket, while no pair is passed over.
-Large buckets are dealt into parts, and every two parts meet in a task.
+
+The nodes of a large bucket do not all meet. If two sets are similar enough, they
+share one of the rarest elements of each, so these nodes are grouped by their
+rare word pairs instead, which parts pages that have only a template in common.
+Where a rare word pair is itself held by very many nodes, they are dealt into
+parts, and every two parts meet in a task.
 
 Defined results: null and empty texts have no pairs and stay alone; a text of
 one word has that word as its only element; rows with equal ids are one document
@@ -44,6 +49,8 @@ BASE, RATE, TOP = 1.001, 20.0, 2**16 - 1
 PART, LONG = 2000, 1000
 #: Sketches fall short of a similarity of 0.8 by more than this about once in a million pairs.
 MARGIN = 0.2
+#: Counters from which the rarity of word pairs is read; pairs that share one are taken for equally rare.
+COUNTERS = 1 << 20
 #: Word pairs whose places in the sets are held as a matrix at a time.
 WIDTH = 2048
 
@@ -207,17 +214,73 @@ def joining_links(sets: list[np.ndarray], label: np.ndarray, percent: int) -> tu
     return np.concatenate(mine), np.concatenate(other)
 
 
-def _crowded(members: DataFrame, found: DataFrame) -> DataFrame:
-    """Nodes of the buckets that hold several components, dealt so that every two of a bucket share a `low` and `high`.
+def rarest(rows: np.ndarray, values: np.ndarray, counts: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Places of each set's rarest elements, and which of them count for the smaller set of a pair.
+
+    Two sets that share `percent` of their union share one of these elements, and
+    it counts for the smaller set: that one has to lie in the other with a larger
+    part of its elements. Any order that all sets follow would do; rare ones first
+    make for small groups.
+    """
+    order = np.lexsort((values, counts[values % np.uint64(len(counts))], rows))
+    sizes = np.bincount(rows)
+    rank = np.arange(len(rows)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    size = np.repeat(sizes, sizes)
+    needed = -(-percent * size // 100)
+    needed_of_smaller = -(-2 * percent * size // (100 + percent))
+    first = rank <= size - needed
+    return order[first], (rank <= size - needed_of_smaller)[first]
+
+
+def _by_rare_pairs(crowd: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """The nodes of `crowd` (`node`, `label`), grouped by rare word pairs as buckets, each with its `size` and `pairs`."""
+    texts = texts.join(crowd, "node").select("node", "label", "text")
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks(batches, "text"):
+            _, values = word_pairs(block.column("text"))
+            places, counts = np.unique(values % np.uint64(COUNTERS), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(places.astype(np.int64)), pa.array(counts)], ["place", "held"])
+
+    held = texts.mapInArrow(count, "place bigint, held bigint").groupBy("place").agg(F.sum("held").alias("held")).toArrow()
+    counts = np.zeros(COUNTERS, np.int64)
+    counts[held["place"].to_numpy()] = held["held"].to_numpy()
+    shared = texts.sparkSession.sparkContext.broadcast(counts)
+
+    def rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks(batches, "text"):
+            rows, values = word_pairs(block.column("text"))
+            places, smaller = rarest(rows, values, shared.value, percent)
+            own = block.select(["node", "label"]).take(pa.array(rows[places]))
+            sizes = np.bincount(rows, minlength=len(block))[rows[places]]
+            columns = [pa.array(values[places].view(np.int64)), *own.columns, pa.array(sizes), pa.array(smaller)]
+            yield pa.RecordBatch.from_arrays(columns, ["bucket", "node", "label", "n", "smaller"])
+
+    id_type = crowd.schema["node"].dataType.simpleString()
+    found = texts.mapInArrow(rare, f"bucket bigint, node {id_type}, label {id_type}, n bigint, smaller boolean")
+    found = stored(found, "rare-word-pairs")
+    groups = found.groupBy("bucket").agg(
+        F.min("label").alias("least"), F.max("label").alias("most"), F.max("smaller").alias("any"), F.count("*").alias("size"), F.sum("n").alias("pairs")
+    )
+    groups = groups.filter("any and least != most").select("bucket", "size", "pairs")
+    return found.join(groups, "bucket").select("bucket", "size", "pairs", "node", "label")
+
+
+def _crowded(members: DataFrame, found: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """Nodes of the buckets that hold several components, dealt so that every two that may link share `bucket`, `low` and `high`.
 
     Buckets of two nodes are left out, as their only pair was compared before.
     """
     labelled = members.filter("size > 2").join(found, "node", "left").withColumn("label", F.coalesce("component", "node"))
     several = labelled.groupBy("bucket").agg(F.min("label").alias("least"), F.max("label").alias("most")).filter("least != most")
+    labelled = labelled.join(several.select("bucket"), "bucket", "left_semi").select("bucket", "size", "pairs", "node", "label")
+    labelled = stored(labelled, "crowded-buckets")
     weight = F.col("size") + F.col("pairs") / LONG
+    dealt, crowd = labelled.filter(weight <= PART), labelled.filter(weight > PART).select("node", "label").distinct()
+    if not crowd.isEmpty():
+        dealt = dealt.union(_by_rare_pairs(crowd, texts, percent))
     parts = F.when(weight <= PART, 1).otherwise(F.least(F.ceil(2 * weight / PART), "size")).cast("int")
-    dealt = labelled.join(several.select("bucket"), "bucket", "left_semi").withColumn("parts", parts)
-    dealt = dealt.withColumn("own", F.pmod(F.xxhash64("node", "bucket"), "parts").cast("int"))
+    dealt = dealt.withColumn("parts", parts).withColumn("own", F.pmod(F.xxhash64("node", "bucket"), "parts").cast("int"))
     others = F.filter(F.sequence(F.lit(0), F.col("parts") - 1), lambda p: (p != F.col("own")) | (F.col("parts") == 1))
     dealt = dealt.withColumn("other", F.explode(others))
     return dealt.select("bucket", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "node", "label")
@@ -255,7 +318,7 @@ def _joined_in_buckets(members: DataFrame, nodes: DataFrame, texts: DataFrame, f
         return pa.table({"a": group["node"].take(pa.array(mine)), "b": group["node"].take(pa.array(other))})
 
     id_type = members.schema["node"].dataType.simpleString()
-    apart = _crowded(members, found).join(nodes.select("node", "n", "registers"), "node")
+    apart = _crowded(members, found, texts, percent).join(nodes.select("node", "n", "registers"), "node")
     schema = f"bucket bigint, low int, high int, node {id_type}, label {id_type}"
     apart = stored(apart.groupBy(*keys).applyInArrow(likely, schema), "likely-nodes")
     sets = texts.join(apart.select("node").distinct(), "node", "left_semi").select("node", "text")

@@ -8,6 +8,7 @@ import subprocess
 import sys
 from pathlib import Path
 
+import numpy as np
 import plain
 import pyarrow as pa
 import pytest
@@ -78,6 +79,41 @@ def test_near_copies_in_a_crowd(spark, monkeypatch, part):
     assert {r["doc_id"]: r["component_id"] for r in found.collect()} == want
 
 
+def test_similar_sets_share_a_rare_element():
+    rng = np.random.default_rng(3)
+    sets = [rng.choice(60, rng.integers(1, 40), replace=False).astype(np.uint64) for _ in range(60)]
+    sets += [np.append(s[rng.integers(0, 3) :], np.uint64(99)) for s in sets]
+    sets = [np.sort(s) for s in sets]
+    rows, values = np.repeat(np.arange(len(sets)), [len(s) for s in sets]), np.concatenate(sets)
+    places, smaller = near_copies.rarest(rows, values, np.bincount(values.astype(int) % 7), 80)
+    held = [{} for _ in sets]
+    for at, counts in zip(places, smaller, strict=True):
+        held[rows[at]][values[at]] = counts
+    similar = 0
+    for a, x in enumerate(sets):
+        for b, y in enumerate(sets):
+            both = len(np.intersect1d(x, y))
+            if a != b and len(x) <= len(y) and 100 * both >= 80 * (len(x) + len(y) - both):
+                similar += 1
+                assert any(counts and value in held[b] for value, counts in held[a].items())
+    assert similar > 20
+
+
+def test_a_large_crowd_writes_rows_in_proportion(spark, monkeypatch):
+    """Pages of one template: four times the pages make about four times the rows that meet, not sixteen."""
+    monkeypatch.setattr(near_copies, "PART", 20)
+    page = " ".join(f"page{i}" for i in range(241))
+
+    def meeting(n: int) -> int:
+        texts = spark.createDataFrame([(i, f"{page} " + " ".join(f"own{i // 2}x{k}" for k in range(40)) + f" {i}") for i in range(n)], "node long, text string")
+        members = texts.select(F.lit(1).alias("bucket"), F.lit(n).alias("size"), F.lit(280 * n).alias("pairs"), "node")
+        alone = spark.createDataFrame([], "node long, component long")
+        return near_copies._crowded(members, alone, texts, 80).count()
+
+    few, many = meeting(40), meeting(160)
+    assert 0 < few and many <= 5 * few
+
+
 def test_contamination(spark, docs, rows):
     items = spark.createDataFrame(ITEMS, "item_id int, text string")
     found = contamination.benchmark_hits(docs, items)
