@@ -7,6 +7,9 @@ string, to the bucket that the minimiser names. There, all windows are sorted
 and equal ones counted, which finds the smallest document id for each. Words in
 windows that start in an earlier document are then cut from the texts.
 
+With many buckets, a task would send each of them a few words at a time. Then text
+goes to lots of buckets first, and from there to the buckets.
+
 A passage that very many documents share would fill a bucket beyond what a task
 can hold. All buckets are weighed first, and the windows of overfull ones are
 grouped by Spark, one by one and reduced before the shuffle.
@@ -18,6 +21,7 @@ document, from which repeats within it are never cut; ties can't occur.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -45,10 +49,12 @@ MINIMISER = 3
 #: Text in a bucket, and packed text that a task gathers before it sends it on.
 BUCKET_BYTES = 1 << 24
 SEND_BYTES = 1 << 25
+#: Buckets that a task sends text to at once, and buckets whose text a task of a lot passes on.
+FAN_OUT, PASSED_ON = 1 << 12, 64
 #: Packed text beyond which a bucket is overfull.
 FULL_BYTES = 1 << 26
 
-_RUNS = pa.schema([("doc_id", pa.int64()), ("start", pa.int32()), ("words", pa.large_string())])
+_RUNS = pa.schema([("bucket", pa.int64()), ("doc_id", pa.int64()), ("start", pa.int32()), ("words", pa.large_string())])
 
 
 def minimised_runs(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -67,11 +73,12 @@ def minimised_runs(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return least[begin], windows[begin], np.diff(np.append(begin, len(windows)))
 
 
-def packed_runs(words: Words, ids: pa.Array, starts: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-    """Document, first word and words of each run."""
+def packed_runs(words: Words, ids: pa.Array, buckets: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+    """Bucket, document, first word and words of each run."""
     row = words.row_of[starts]
     return pa.RecordBatch.from_arrays(
         [
+            pa.array(buckets),
             ids.cast(pa.int64()).take(pa.array(row)),
             pa.array(starts - words.rows[row], pa.int32()),
             joined_words(words, starts, counts + WINDOW - 1),
@@ -80,19 +87,37 @@ def packed_runs(words: Words, ids: pa.Array, starts: np.ndarray, counts: np.ndar
     )
 
 
-def _sent(parts: list[tuple[np.ndarray, pa.RecordBatch]]) -> pa.RecordBatch:
-    """One row for each bucket with its runs as a compressed Arrow stream."""
-    bucket = np.concatenate([b for b, _ in parts])
-    order = np.argsort(bucket, kind="stable")
-    runs = pa.Table.from_batches([b for _, b in parts]).combine_chunks().take(pa.array(order)).combine_chunks()
-    bounds = np.flatnonzero(np.diff(bucket[order], prepend=-1, append=-1))
+def _sent(parts: list[pa.RecordBatch], groups: int) -> pa.RecordBatch:
+    """One row for each group of buckets with its runs as a compressed Arrow stream."""
+    runs = pa.Table.from_batches(parts)
+    group = runs["bucket"].to_numpy() % groups
+    order = np.argsort(group, kind="stable")
+    runs = runs.combine_chunks().take(pa.array(order)).combine_chunks()
+    bounds = np.flatnonzero(np.diff(group[order], prepend=-1, append=-1))
     streams = []
     for begin, end in zip(bounds[:-1], bounds[1:], strict=True):
         sink = pa.BufferOutputStream()
         with pa.ipc.new_stream(sink, _RUNS, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
             out.write_table(runs.slice(begin, end - begin))
         streams.append(sink.getvalue().to_pybytes())
-    return pa.RecordBatch.from_arrays([pa.array(bucket[order][bounds[:-1]]), pa.array(streams, pa.binary())], ["bucket", "runs"])
+    return pa.RecordBatch.from_arrays([pa.array(group[order][bounds[:-1]]), pa.array(streams, pa.binary())], ["part", "runs"])
+
+
+def sent_on(runs: Iterator[pa.RecordBatch], groups: int) -> Iterator[pa.RecordBatch]:
+    """The runs, `SEND_BYTES` at a time, packed for each of so many groups of buckets."""
+    parts, held = [], 0
+    for part in runs:
+        parts.append(part)
+        held += part.nbytes
+        if held > SEND_BYTES:
+            yield _sent(parts, groups)
+            parts, held = [], 0
+    if held:
+        yield _sent(parts, groups)
+
+
+def _unpacked(streams: pa.Array | pa.ChunkedArray) -> Iterator[pa.RecordBatch]:
+    return (runs for stream in streams for runs in pa.ipc.open_stream(stream.as_py()))
 
 
 def repeated_windows(bucket: Iterator[pa.RecordBatch]) -> pa.Table:
@@ -177,26 +202,32 @@ def repeated_spans(docs: DataFrame, full_bytes: int = FULL_BYTES) -> DataFrame:
     overfull = overfull_buckets(docs, buckets, full_bytes)
     shared = docs.sparkSession.sparkContext.broadcast(overfull)
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts, held = [], 0
+    lots = buckets if buckets <= FAN_OUT else math.isqrt(buckets)
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, "text"):
             words = split_words(block.column("text"), BLANK_SEPARATED)
             least, starts, counts = minimised_runs(words)
             bucket = _bucket(least, buckets)
             fits = ~np.isin(bucket, shared.value)
-            parts.append((bucket[fits], packed_runs(words, block.column("doc_id"), starts[fits], counts[fits])))
-            held += parts[-1][1].nbytes
-            if held > SEND_BYTES:
-                yield _sent(parts)
-                parts, held = [], 0
-        if held:
-            yield _sent(parts)
+            yield packed_runs(words, block.column("doc_id"), bucket[fits], starts[fits], counts[fits])
 
-    def find(bucket: pa.Table) -> pa.Table:
-        return repeated_windows(b for runs in bucket.column("runs") for b in pa.ipc.open_stream(runs.as_py()))
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from sent_on(cut(batches), lots)
+
+    def pass_on(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from sent_on((runs for batch in batches for runs in _unpacked(batch.column("runs"))), buckets)
 
-    packed = docs.mapInArrow(pack, "bucket bigint, runs binary")
-    found = packed.groupBy("bucket").applyInArrow(find, "doc_id bigint, first int, last int")
+    def find(bucket: pa.Table) -> pa.Table:
+        return repeated_windows(_unpacked(bucket.column("runs")))
+
+    packed = docs.mapInArrow(pack, "part bigint, runs binary")
+    if lots < buckets:
+        # Several tasks share a lot, and none takes from two lots.
+        tasks = 1 + buckets // lots // PASSED_ON
+        task = F.col("part") * tasks + F.pmod(F.xxhash64("runs"), F.lit(tasks))
+        packed = packed.repartitionById(lots * tasks, task.cast("int")).mapInArrow(pass_on, "part bigint, runs binary")
+    found = packed.groupBy("part").applyInArrow(find, "doc_id bigint, first int, last int")
     if len(overfull):
         found = found.union(_repeated_one_by_one(docs, buckets, overfull))
     return found.groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("spans"))

@@ -132,6 +132,19 @@ def test_shared_lines(docs, rows):
     assert _sha(line_runs.drop_shared_lines(docs, batches=5), "n_lines", "n_dropped") == plain.shared_lines(rows)
 
 
+@pytest.mark.parametrize("full_bytes", [passages.FULL_BYTES, 0])
+def test_repeated_passages(docs, rows, full_bytes):
+    """Whether buckets are sorted whole or, being overfull, window by window."""
+    assert _sha(passages.cut_repeated_passages(docs, full_bytes), "n_words", "n_removed") == plain.repeated_passages(rows)
+
+
+def test_repeated_passages_in_many_buckets(docs, rows, monkeypatch):
+    """Text goes to lots of buckets first, and several tasks pass on what a lot gets."""
+    for name, value in {"BUCKET_BYTES": 5000, "FAN_OUT": 10, "PASSED_ON": 4}.items():
+        monkeypatch.setattr(passages, name, value)
+    assert _sha(passages.cut_repeated_passages(docs), "n_words", "n_removed") == plain.repeated_passages(rows)
+
+
 def test_new_lines_meet_the_runs_without_moving_or_sorting_them(spark):
     def lines(*rows):
         return spark.createDataFrame([(bytes([line]), doc) for line, doc in rows], "line binary, doc_id long")
