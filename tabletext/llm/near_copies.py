@@ -15,11 +15,11 @@ that may have a partner, then the full sets of these. Both happen inside a task,
 which writes no pairs but only as many links as join what belongs together. So
 the rows written grow with the nodes of a bucket, while no pair is passed over.
 
-The nodes of a large bucket do not all meet. If two sets are similar enough, they
-share one of the rarest elements of each, so these nodes are grouped by their
-rare word pairs instead, which parts pages that have only a template in common.
-Where a rare word pair is itself held by very many nodes, they are dealt into
-parts, and every two parts meet in a task.
+A large bucket is dealt into parts, and every two parts meet in a task. The larger
+the bucket, the more often this repeats each node. From some size on it takes
+fewer rows to group the nodes by their rare word pairs instead: if two sets are
+similar enough, they share one of the rarest elements of each, while pages that
+have only a template in common do not meet. Both ways find the same links.
 
 Defined results: null and empty texts have no pairs and stay alone; a text of
 one word has that word as its only element; rows with equal ids are one document
@@ -276,10 +276,12 @@ def _crowded(members: DataFrame, found: DataFrame, texts: DataFrame, percent: in
     labelled = labelled.join(several.select("bucket"), "bucket", "left_semi").select("bucket", "size", "pairs", "node", "label")
     labelled = stored(labelled, "crowded-buckets")
     weight = F.col("size") + F.col("pairs") / LONG
-    dealt, crowd = labelled.filter(weight <= PART), labelled.filter(weight > PART).select("node", "label").distinct()
+    # A node takes about a row for each part, or one for each of its rarest word pairs.
+    parts = F.when(weight <= PART, 1).otherwise(F.least(F.ceil(2 * weight / PART), "size")).cast("int")
+    rare_pairs = 1 + (1 - percent / 100) * F.col("pairs") / F.col("size")
+    dealt, crowd = labelled.filter(parts <= rare_pairs), labelled.filter(parts > rare_pairs).select("node", "label").distinct()
     if not crowd.isEmpty():
         dealt = dealt.union(_by_rare_pairs(crowd, texts, percent))
-    parts = F.when(weight <= PART, 1).otherwise(F.least(F.ceil(2 * weight / PART), "size")).cast("int")
     dealt = dealt.withColumn("parts", parts).withColumn("own", F.pmod(F.xxhash64("node", "bucket"), "parts").cast("int"))
     others = F.filter(F.sequence(F.lit(0), F.col("parts") - 1), lambda p: (p != F.col("own")) | (F.col("parts") == 1))
     dealt = dealt.withColumn("other", F.explode(others))

@@ -66,9 +66,9 @@ def test_near_copies(docs, rows):
     assert _result(found.select("*", F.col("doc_id") == F.col("component_id"))) == plain.near_copies(rows)
 
 
-@pytest.mark.parametrize("part", [near_copies.PART, 40])
+@pytest.mark.parametrize("part", [near_copies.PART, 40, 4])
 def test_near_copies_in_a_crowd(spark, monkeypatch, part):
-    """Pairs 0.82 alike find each other among 200 texts that are 0.74 alike, also where the bucket is dealt into parts."""
+    """Pairs 0.82 alike find each other among 200 texts that are 0.74 alike, also where the bucket is dealt into parts or by rare word pairs."""
     monkeypatch.setattr(near_copies, "PART", part)
     page = " ".join(f"page{i}" for i in range(241))
     texts = [f"{page} " + " ".join(f"own{i}x{k}" for k in range(42)) for i in range(200)]
@@ -101,7 +101,7 @@ def test_similar_sets_share_a_rare_element():
 
 def test_a_large_crowd_writes_rows_in_proportion(spark, monkeypatch):
     """Pages of one template: four times the pages make about four times the rows that meet, not sixteen."""
-    monkeypatch.setattr(near_copies, "PART", 20)
+    monkeypatch.setattr(near_copies, "PART", 1)
     page = " ".join(f"page{i}" for i in range(241))
 
     def meeting(n: int) -> int:
