@@ -8,6 +8,9 @@ task with its raw occurrences.
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,6 +22,11 @@ from tabletext.functions.text import (
     space_tokens,
     space_words,
 )
+from tabletext.session import cut_lineage
+
+# Bytes of text that are indexed together.
+INDEX_LOT = 4_000_000
+
 
 def explode_tokens(lines: DataFrame, line_col: str = "line", keep_cols: list[str] | None = None) -> DataFrame:
     """One row per space token of each line (`word`), empty tokens included."""
@@ -32,9 +40,45 @@ def word_count(lines: DataFrame, line_col: str = "line") -> DataFrame:
 
 
 def line_index(lines: DataFrame) -> DataFrame:
-    """`(word, file_path, n_lines, line_nos)`: the lines of each file that hold a word, ascending, each once."""
-    found = lines.select("file_path", "line_no", F.explode(F.array_distinct(space_tokens("line"))).alias("word"))
-    places = found.filter("word != ''").groupBy("word", "file_path").agg(F.sort_array(F.collect_set("line_no")).alias("line_nos"))
+    """`(word, file_path, n_lines, line_nos)`: the lines of each file that hold a word, ascending, each once.
+
+    Lines are moved instead of words, which are many times as many: a task gets all
+    lines of some files and indexes them. The lines of a large file are dealt out to
+    several tasks, and their indexes are put together.
+    """
+
+    def index(lot: pa.Table) -> pa.Table:
+        lot = lot.sort_by("line_no").combine_chunks()
+        split = pc.split_pattern(lot["line"].combine_chunks(), " ")
+        row = pc.list_parent_indices(split).to_numpy()
+        words = pc.list_flatten(split).dictionary_encode()
+        files = lot["file_path"].combine_chunks().dictionary_encode("encode")
+        word, n_words = words.indices.to_numpy(), len(words.dictionary)
+        held = np.flatnonzero(word != words.dictionary.index("").as_py())
+        key = files.indices.to_numpy()[row[held]].astype(np.int64) * n_words + word[held]
+        order = np.argsort(key, kind="stable")
+        key, line_no = key[order], lot["line_no"].to_numpy()[row[held[order]]]
+        first = np.diff(key, prepend=-1) != 0
+        once = first | (np.diff(line_no, prepend=0) != 0)
+        key, starts = key[first], np.append(np.flatnonzero(first[once]), np.count_nonzero(once))
+        return pa.table({
+            "word": words.dictionary.take(pa.array(key % n_words)),
+            "file_path": files.dictionary.take(pa.array(key // n_words)),
+            "line_nos": pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(line_no[once])),
+        })
+
+    def indexed(part: DataFrame, *dealt_by: str) -> DataFrame:
+        lot = F.pmod(F.xxhash64(*dealt_by), F.lit(lots))
+        dealt = part.select("file_path", F.col("line_no").cast("bigint").alias("line_no"), "line").groupBy(lot)
+        return dealt.applyInArrow(index, "word string, file_path string, line_nos array<bigint>")
+
+    sizes = cut_lineage(lines.groupBy("file_path").agg(F.sum(F.octet_length("line") + 1).alias("size")))
+    lots = (sizes.agg(F.sum("size")).first()[0] or 0) // INDEX_LOT + 1
+    # At most one in each `INDEX_LOT` bytes of text.
+    large = F.broadcast(sizes.filter(F.col("size") > INDEX_LOT).select("file_path"))
+    parts = indexed(lines.join(large, "file_path", "left_semi"), "file_path", "line_no")
+    joined = parts.groupBy("word", "file_path").agg(F.sort_array(F.flatten(F.collect_list("line_nos"))).alias("line_nos"))
+    places = indexed(lines.join(large, "file_path", "left_anti"), "file_path").union(joined)
     return places.select("word", "file_path", F.size("line_nos").cast("bigint").alias("n_lines"), "line_nos")
 
 

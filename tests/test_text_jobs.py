@@ -32,6 +32,20 @@ def test_job_matches_sql(spark, sf001, name, job, sql):
     assert_same_rows(job(spark, sf001), sql, sf001)
 
 
+@pytest.mark.parametrize("lot", [2_000, 60_000])
+def test_index_of_large_files_matches_sql(spark, sf001, monkeypatch, lot):
+    monkeypatch.setattr(words, "INDEX_LOT", lot)
+    assert_same_rows(text_jobs.text_inverted_index(spark, sf001), text_jobs.TEXT_INVERTED_INDEX_SQL, sf001)
+
+
+def test_index_with_blank_and_repeated_lines(spark):
+    rows = [("f", 2, "b a  b "), ("f", 1, "a\t a"), ("f", 2, "b a  b "), ("f", 0, ""), ("g", 7, "  "), ("g", 0, "a")]
+    lines = spark.createDataFrame(rows, "file_path string, line_no long, line string")
+    got = sorted(tuple(r) for r in words.line_index(lines).collect())
+    assert got == [("a", "f", 2, [1, 2]), ("a", "g", 1, [0]), ("a\t", "f", 1, [1]), ("b", "f", 1, [2])]
+    assert words.line_index(lines.limit(0)).count() == 0
+
+
 def test_split_semantics(spark):
     lines = spark.createDataFrame(
         [("spark is fast",), ("Spark  is big ",), ("",), ("  ",)], "line string"
