@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tabletext.operators import similar_texts, topics
 from tabletext.plans import model_jobs as jobs
-from tabletext.session import new_output_path
+from tabletext.session import cut_lineage, new_output_path
 
 
 def brute_force(texts, labelled):
@@ -64,6 +64,24 @@ def test_similar_texts_equal_a_full_search(spark, sf001, monkeypatch, first_matc
     check(found, *(spark.read.parquet(f"{sf001}/{t}.parquet").collect() for t in ("score_texts", "train_texts")))
 
 
+def test_a_search_in_lots_passes_on_the_best_matches_only(spark, sf001, monkeypatch):
+    for name, size in {"TEXT_LOT": 2000, "LABELLED_LOT": 3000, "LOTS_TOGETHER": 2, "FREQUENT": 5}.items():
+        monkeypatch.setattr(similar_texts, name, size)
+    search, passed_on = similar_texts._matches, []
+
+    def counted(*args):
+        found = cut_lineage(search(*args))
+        passed_on.append(found.count())
+        return found
+
+    monkeypatch.setattr(similar_texts, "_matches", counted)
+    texts, labelled = (spark.read.parquet(f"{sf001}/{t}.parquet") for t in ("score_texts", "train_texts"))
+    found = similar_texts.most_similar(texts, labelled).collect()
+    check(found, texts.collect(), labelled.collect())
+    # Over 100,000 pairs share a word; each text has at most five matches in each of four lots.
+    assert passed_on[0] <= 5 * 4 * texts.count()
+
+
 def test_similar_texts_with_copies_blanks_and_common_words(spark):
     labelled = [(i, "the same letter the", 1.0) for i in range(9)] + [
         (20, "The  OTHER letter", 0.0), (20, "The  OTHER letter", 0.0), (21, "the unlabelled letter", None), (22, " \t", 1.0), (23, "the", 0.0),
