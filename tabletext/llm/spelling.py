Spelling variants: look near words up by pivot and half word, in one join

Symptom: op13_pivotal_spellings took 805 CPU seconds a GB on 0.51 GB of documents, more than half of it in the join that finds near words.
Evidence: The plan ran this join twice, once for each direction of a pair, and its keys (bigram, place and length) let through hundreds of candidates for each pair found. That stage took 236 of 414 task seconds.
Fix: One join gives both directions, and its key also holds the half of the word that an edit leaves whole. The pivots are chosen as before, and every candidate is still verified.
Effect: at 0.6 GB of input CPU 1120 -> 547 s, shuffle 0.25 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.65 GB, longest task 53 -> 24 s, peak JVM execution memory of a task 241 -> 505 MB; at 6 GB of input CPU 6114 -> 3046 s, shuffle 2.73 -> 2.77 GB, spill 0.00 -> 0.00 GB, read 6.27 -> 6.27 GB, longest task 164 -> 52 s, peak JVM execution memory of a task 386 -> 277 MB; with hot keys, at 0.6 GB of input CPU 536 -> 377 s, shuffle 0.14 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.20 GB, longest task 18 -> 13 s, peak JVM execution memory of a task 139 -> 254 MB.

@@ -3,10 +3,10 @@
 Candidates come from pivotal grams. Each word's bigrams are ordered by rarity over
 all words, and its prefix is the rarest of them, one more than the bigrams that an
 edit can touch. Two bigrams of the prefix that don't overlap are its pivots, chosen
-by dynamic programming to be the rarest such pair. One edit leaves a pivot whole. So
-of two near words, the one whose prefix ends earlier in the order has a pivot that
-is in the other's prefix, at a place and in a word of a length that one edit allows.
-These are looked up by an equal join, and the pairs found are verified.
+by dynamic programming to be the rarest such pair. One edit leaves a pivot whole, and
+one half of the word. So of two near words, the one whose prefix ends earlier in the
+order has a pivot that is in the other's prefix too, and the words share a half. Pivot
+and half together are looked up by an equal join, and the pairs found are verified.
 
 A word's form is its most frequent near word, if that is much more frequent than
 the word itself. Following forms to the last one gives the word's root.
@@ -77,7 +77,7 @@ def pivots(prefix: list[tuple[int, int]], wanted: int) -> list[int]:
 
 
 def _indexed(words: DataFrame, frequency: dict[str, int]) -> DataFrame:
-    """The prefix bigrams of each word: the bigram, its place, whether it is a pivot, and the last rank of the prefix."""
+    """The prefix bigrams of each word: the bigram, its place, for a pivot the other pivot's place, and the last rank of the prefix."""
     ordered = sorted(frequency, key=lambda gram: (frequency[gram], gram))
     shared = words.sparkSession.sparkContext.broadcast({gram: (rank, frequency[gram]) for rank, gram in enumerate(ordered)})
 
@@ -90,14 +90,15 @@ def _indexed(words: DataFrame, frequency: dict[str, int]) -> DataFrame:
                 # An edit touches two bigrams at most. All places of the last one belong to the prefix.
                 last = sorted(ranked)[2][0]
                 prefix = [(i, cost, rank) for rank, cost, i in ranked if rank <= last]
-                chosen = pivots([(i, cost) for i, cost, _ in prefix], 2)
-                rows += [(word, len(word), last, rank, i, k in chosen) for k, (i, _, rank) in enumerate(prefix)]
+                first, second = (prefix[k][0] for k in pivots([(i, cost) for i, cost, _ in prefix], 2))
+                other = {first: second, second: first}
+                rows += [(word, len(word), last, rank, i, other.get(i)) for i, _, rank in prefix]
             columns = zip(*rows, strict=True) if rows else [[]] * 6
-            types = [pa.string(), pa.int32(), pa.int32(), pa.int32(), pa.int32(), pa.bool_()]
-            names = ["word", "size", "last", "gram", "place", "pivot"]
+            types = [pa.string(), pa.int32(), pa.int32(), pa.int32(), pa.int32(), pa.int32()]
+            names = ["word", "size", "last", "gram", "place", "other"]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names)
 
-    return words.select("word").mapInArrow(index, "word string, size int, last int, gram int, place int, pivot boolean")
+    return words.select("word").mapInArrow(index, "word string, size int, last int, gram int, place int, other int")
 
 
 def near_words(words: DataFrame) -> DataFrame:
@@ -106,15 +107,20 @@ def near_words(words: DataFrame) -> DataFrame:
     # At most one row for every two letters.
     frequency = {r["gram"]: r["count"] for r in grams.groupBy("gram").count().collect()}
     index = stored(_indexed(words, frequency), "word-grams")
-    # The place and length that the other word may have: an edit before the pivot moves it.
-    others = [(0, 0), (1, 0), (1, 1), (-1, 0), (-1, -1)]
-    places = F.array(*[F.struct((F.col("size") + s).alias("size"), (F.col("place") + p).alias("place")) for s, p in others])
-    sought = index.filter("pivot").select("word", "last", "gram", F.explode(places).alias("at"))
-    sought = sought.select("word", F.col("last").alias("own_last"), "gram", "at.*")
-    held = index.select(F.col("word").alias("near"), "last", "gram", "size", "place")
-    found = sought.join(held, ["gram", "size", "place"]).filter("own_last <= last and word != near")
-    found = found.filter(F.levenshtein("word", "near", 1) == 1).select("word", "near")
-    return found.union(found.select("near", "word")).distinct()
+    # The halves of a word of `size` letters, such as "rec-" and "-eive"; a near word begins or ends with one of them.
+    start, end = F.expr("left(word, size div 2) || '-'"), F.expr("'-' || right(word, size - size div 2)")
+    held = index.select(F.col("word").alias("near"), "last", "gram", "size", F.explode(F.array(start, end)).alias("half"))
+    sizes = F.explode(F.sequence(F.col("size") - 1, F.col("size") + 1)).alias("size")
+    sought = index.filter("other is not null").select("word", F.col("last").alias("own_last"), "gram", "place", "other", sizes)
+    # A pivot within the shared half is whole, so the other one needs no look-up.
+    start = F.when(F.expr("place < other or other + 2 > size div 2"), start)
+    end = F.when(F.expr("place > other or other < length(word) - (size - size div 2)"), end)
+    sought = sought.select("word", "own_last", "gram", "size", F.explode(F.array(start, end)).alias("half"))
+    # Of two words whose prefixes end alike, one is enough to find the other.
+    found = sought.join(held, ["gram", "size", "half"]).filter("own_last < last or own_last = last and word < near")
+    found = found.filter(F.levenshtein("word", "near", 1) == 1).select("word", "near").distinct()
+    both = F.array(F.struct("word", "near"), F.struct(F.col("near").alias("word"), F.col("word").alias("near")))
+    return found.select(F.inline(both))
 
 
 def roots(forms: DataFrame) -> DataFrame:
