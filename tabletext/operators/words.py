@@ -153,16 +153,21 @@ def word_document_frequency(lines: DataFrame, file_col: str = "file_path", line_
 
 
 def bigram_counts(lines: DataFrame, line_col: str = "line") -> DataFrame:
-    """`(first, second, cnt)`: adjacent non-empty tokens within a line."""
+    """`(first, second, cnt)`: adjacent non-empty tokens within a line.
+
+    Pairs are counted as one text, `first second`, which takes less memory and
+    shuffle than two columns. Tokens hold no space, so it splits exactly.
+    """
     w = F.col("_w")
     n = F.size(w)
     pairs = F.when(n >= 2, F.arrays_zip(F.slice(w, 1, n - 1).alias("first"), F.slice(w, 2, n - 1).alias("second")))
     return (
         lines.select(space_words(line_col).alias("_w"))
         .select(F.explode(pairs).alias("p"))
-        .select(F.col("p.first").alias("first"), F.col("p.second").alias("second"))
-        .groupBy("first", "second")
+        .select(F.concat("p.first", F.lit(" "), "p.second").alias("pair"))
+        .groupBy("pair")
         .agg(F.count(F.lit(1)).alias("cnt"))
+        .select(F.substring_index("pair", " ", 1).alias("first"), F.substring_index("pair", " ", -1).alias("second"), "cnt")
     )
 
 

@@ -56,6 +56,15 @@ def test_split_semantics(spark):
     assert words.count_lines_containing(lines, "i").first()["n"] == 2
 
 
+def test_word_pairs_are_shuffled_as_one_text(spark):
+    lines = spark.createDataFrame([("a b  a b ",), (" a\tb c\r",), ("é é",), ("a",), ("",), ("  ",), (None,)], "line string")
+    pairs = words.bigram_counts(lines)
+    assert "hashpartitioning(pair#" in pairs._jdf.queryExecution().executedPlan().toString()
+    got = sorted(tuple(r) for r in pairs.collect())
+    assert got == [("a", "b", 2), ("a\tb", "c\r", 1), ("b", "a", 1), ("é", "é", 1)]
+    assert pairs.dtypes == [("first", "string"), ("second", "string"), ("cnt", "bigint")]
+
+
 def test_empty_table_max_is_null(spark):
     empty = spark.createDataFrame([], "line string")
     assert words.max_words_per_line(empty).first()["max_words"] is None
